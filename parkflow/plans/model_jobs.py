@@ -361,7 +361,8 @@ _KNN = """
 pts AS (SELECT period, hour, grid_key, count(*) AS n, sum(y) AS s FROM train GROUP BY 1, 2, 3),
 qs AS (SELECT DISTINCT period, hour AS qh, grid_key AS qk FROM test),
 d AS (
-    SELECT q.period, qh, qk, (CAST(hour - qh AS HUGEINT) ^ 2 + CAST(grid_key - qk AS HUGEINT) * CAST(grid_key - qk AS HUGEINT)) AS d2,
+    SELECT q.period, qh, qk, (CAST(hour - qh AS HUGEINT) * CAST(hour - qh AS HUGEINT)
+                                 + CAST(grid_key - qk AS HUGEINT) * CAST(grid_key - qk AS HUGEINT)) AS d2,
            sum(n) AS n, sum(s) AS s
     FROM qs q JOIN pts p USING (period) GROUP BY 1, 2, 3, 4
 ),
