@@ -38,8 +38,9 @@ from parkflow.sources.tables import SNAPSHOT_SCHEMA
 
 STORED_COLUMNS = ["row_id", "ts", "latitude", "longitude", "total_cars", "cars_list", "ingested_at"]
 HOUR = "ts_hour"
-# Files (and write tasks) per hour of the clean table, by a hash of the location.
-CLEAN_FILES_PER_HOUR = 8
+# Target rows per file of the clean table; an hour is split into as many files (and
+# write tasks) as it needs, by a hash of the location.
+CLEAN_ROWS_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -88,18 +89,33 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str, spread: Column | None = None) -> None:
-    """Rewrite the partitions present in ``df``; ``spread`` splits a partition over several tasks."""
+def _overwrite_partitions(df: DataFrame, path: str, column: str, spread: str | None = None) -> None:
+    """Rewrite the partitions present in ``df``; the ``spread`` column splits a partition over several tasks."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        parts = [F.col(column)] if spread is None else [F.col(column), spread]
-        df.repartition(*parts).write.mode("overwrite").partitionBy(column).parquet(path)
+        if spread is None:
+            out = df.repartition(F.col(column))
+        else:
+            out = df.repartition(F.col(column), F.col(spread)).drop(spread)
+        out.write.mode("overwrite").partitionBy(column).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def _with_file_number(rows: DataFrame) -> DataFrame:
+    """Adds ``_file``, a file number within the hour, so each file holds about ``CLEAN_ROWS_PER_FILE`` rows.
+
+    The per-hour row counts are one row per touched hour (at most 8,784 a year), so
+    they are broadcast to the rows instead of counting with a window over the hour,
+    which would put a whole hour into one task.
+    """
+    files = rows.groupBy(HOUR).agg(F.ceil(F.count("*") / F.lit(CLEAN_ROWS_PER_FILE)).alias("_files"))
+    numbered = rows.join(F.broadcast(files), HOUR)
+    return numbered.withColumn("_file", F.pmod(F.xxhash64("latitude", "longitude"), F.col("_files"))).drop("_files")
+
+
 def _latest(rows: DataFrame) -> DataFrame:
     return S.current_rows(rows)
 
@@ -166,8 +182,7 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables) -> None:
         else:
             merged = fresh
         merged = materialize(merged)
-        spread = F.pmod(F.xxhash64("latitude", "longitude"), F.lit(CLEAN_FILES_PER_HOUR))
-        _overwrite_partitions(merged, tables.clean, HOUR, spread)
+        _overwrite_partitions(_with_file_number(merged), tables.clean, HOUR, "_file")
         _overwrite_partitions(availability_of(merged), tables.availability, HOUR)
         hours = merged.select(HOUR).distinct()
         _overwrite_partitions(_with_hour_markers(cell_hour_inventory_of(merged), hours, "grid_key"), tables.cell_hour_inventory, HOUR)
