@@ -1,10 +1,13 @@
-"""Stored tables of the feed, read from Parquet under a folder given by the caller."""
+"""Stored tables of the feed, read from Parquet under a folder given by the caller, and CSV feed exports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parkflow.operators.ingest import DECIMAL_PATTERN, INTEGER_PATTERN, NULL_TEXTS, TIME_PATTERN
+
 SNAPSHOT_SCHEMA = T.StructType(
     [
         T.StructField("row_id", T.LongType()),
@@ -72,3 +75,31 @@ def read_areas(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "feed_files")
+
+
+def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Plain CSV feed exports (a file, folder or glob) as typed snapshot columns.
+
+    Columns are matched by the header names timestamp, latitude, longitude,
+    total_cars and carsList, in any order; fields are double-quote quoted. A value
+    that does not read as its type, and ``NA`` or an empty field, is null. Rows keep
+    no row id or arrival time; zipped deliveries go through the feed loader instead.
+    Spark splits the files into line ranges, so one large export is read by many tasks.
+    """
+    raw = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("nullValue", "NA").csv(path)
+    text = {c.strip(): F.trim(F.col(f"`{c}`")) for c in raw.columns}
+    missing = {"timestamp", "latitude", "longitude", "total_cars", "carsList"} - set(text)
+    if missing:
+        raise ValueError(f"feed header lacks {sorted(missing)}")
+
+    def typed(c, pattern, kind):
+        return F.when(c.rlike(pattern), c.try_cast(kind))
+
+    ts = text["timestamp"]
+    return raw.select(
+        F.when(ts.rlike(TIME_PATTERN), F.regexp_replace(ts, " UTC$", "").try_cast("timestamp_ntz")).alias("ts"),
+        typed(text["latitude"], DECIMAL_PATTERN, "double").alias("latitude"),
+        typed(text["longitude"], DECIMAL_PATTERN, "double").alias("longitude"),
+        typed(text["total_cars"], INTEGER_PATTERN, "int").alias("total_cars"),
+        F.when(~F.col("`carsList`").isin(*NULL_TEXTS), F.col("`carsList`")).alias("cars_list"),
+    )
