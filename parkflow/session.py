@@ -34,8 +34,9 @@ def build_session(master: str | None = None, app_name: str = "parkflow", shuffle
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local run), a fresh folder is created and set as
-    the session's checkpoint folder, so later calls reuse it.
+    When the session names none and runs in local mode, a fresh folder is created and
+    set as the session's checkpoint folder, so later calls reuse it. On a cluster the
+    folder must be shared storage, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
@@ -43,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder on shared storage (HDFS, S3, ...) for cluster runs")
     local = tempfile.mkdtemp(prefix="parkflow-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
