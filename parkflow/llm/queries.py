@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkflow.llm import fingerprints, language, lines, merge_pieces, packing, urls
+from parkflow.llm import fingerprints, language, lines, merge_pieces, packing, substrings, suffixes, urls
 from parkflow.llm.workers import read_file
 
 
@@ -28,6 +28,19 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json", tokenizer_dir), capacity=4096, end_id=1)
 
 
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps when passages of 50 words that an earlier document has are removed."""
+    cut = substrings.drop_repeated_passages(_table(spark, folder, "documents"), window=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps when strings of 400 bytes that occur more than once are removed."""
+    cut = suffixes.drop_repeated_strings(_table(spark, folder, "documents"), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that over a twentieth of their source's pages contain."""
     kept = lines.drop_boilerplate_lines(_table(spark, folder, "documents"), max_share=0.05)
