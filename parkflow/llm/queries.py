@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkflow.llm import fingerprints, language, lines, merge_pieces, packing, substrings, suffixes, urls
+from parkflow.llm import fingerprints, jaccard, language, lines, merge_pieces, packing, substrings, suffixes, topk, urls
 from parkflow.llm.workers import read_file
 
 
@@ -28,6 +28,16 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json", tokenizer_dir), capacity=4096, end_id=1)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 highest inner products of every hundredth embedding with all others."""
+    return topk.highest_products(_table(spark, folder, "embeddings"), F.col("id") % 100 == 0, k=10, scale=1024)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles, directly or by links."""
+    return jaccard.link_similar(_table(spark, folder, "documents"), percent=75).drop("node")
+
+
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps when passages of 50 words that an earlier document has are removed."""
     cut = substrings.drop_repeated_passages(_table(spark, folder, "documents"), window=50)
