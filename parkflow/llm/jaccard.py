@@ -26,7 +26,9 @@ from parkflow.llm.workers import map_batches
 from parkflow.session import materialize
 
 SHINGLE = 5
-BAND = 4  # sizes of a band differ by less than this factor
+BAND = 16  # sizes of a band differ by less than this factor
+# Signatures are most of what is shuffled. Two leading zero bytes shrink them, and what then coincides by chance is verified away.
+UNUSED_BITS = np.uint64(16)
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +175,7 @@ def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_
             for first, _, data, bounds in textops.chunks(batch.column(1)):
                 shingles, edges = shingle_sets(data, bounds, shingle)
                 signatures, owner = segment_signatures(shingles, edges, percent)
-                values = [pa.array(signatures.view(np.int64)), batch.column(0).take(pa.array(first + owner)), pa.array(np.diff(edges)[owner])]
+                values = [pa.array((signatures >> UNUSED_BITS).view(np.int64)), batch.column(0).take(pa.array(first + owner)), pa.array(np.diff(edges)[owner])]
                 yield pa.RecordBatch.from_arrays(values, ["signature", "node", "n"])
 
     def collect_sets(batches):

@@ -136,8 +136,9 @@ def mark_repeats(texts: DataFrame, symbols: Symbols, earlier: bool) -> DataFrame
     used = map_batches(texts, phrases, "id long, hash long, anchor long, block long")
     index = used.groupBy("anchor", "block").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"))
     anchors = index.groupBy("anchor").agg(F.count(F.lit(1)).alias("blocks"), F.min("first").alias("a"), F.max("last").alias("b"), F.sum("n").alias("all"))
-    anchors = anchors.where("a < b" if earlier else "all > 1").select("anchor", "blocks")
-    known = index.join(anchors, "anchor").select("anchor", "block", "first", "n", "blocks")
+    # Both uses of the index read all its columns, so that Spark shuffles the phrases for it once.
+    anchors = anchors.where("a < b and all > 1" if earlier else "a <= b and all > 1").select("anchor", "blocks")
+    known = index.where("first <= last and n > 0").join(anchors, "anchor").select("anchor", "block", "first", "n", "blocks")
     repeat = F.expr("id > first" if earlier else "n > 1")
     # One text of each phrase speaks for it when windows are compared.
     unsure = F.expr("blocks > 1 and id = first")
