@@ -124,10 +124,10 @@ def fleet_size(spark: SparkSession, source_dir: str) -> DataFrame:
 def utilization_series(spark: SparkSession, source_dir: str, output: str | None = None, decimals: int | None = 6) -> DataFrame:
     """The availability job end to end: snapshot totals, fleet estimate and utilization."""
     util = A.utilization(A.availability_series(_current(spark, source_dir)))
-    out = round_doubles(util.select("ts", "local_ts", "cars_available", "fleet_size", "utilization"), decimals)
+    out = util.select("ts", "local_ts", "cars_available", "fleet_size", "utilization")
     if output:
         out.write.mode("overwrite").parquet(output)
-    return out
+    return round_doubles(out, decimals)
 
 
 def utilization_range(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:

@@ -9,10 +9,13 @@ the same checkpointed split.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkflow.functions import columns as C
 from parkflow.operators import bootstrap as B
 from parkflow.operators import effects as E
 from parkflow.operators import knn as N
@@ -29,7 +32,12 @@ PERIOD_LABELS = {"day": "One Day", "week": "One Week", "full": "Full Sample"}
 
 def modelling_rows(spark: SparkSession, source_dir: str, periods: dict | None = None) -> DataFrame:
     """Current, enriched rows with a known target ``y``, once per period they fall in."""
-    rows = S.enrich(S.current_rows(read_snapshots(spark, source_dir))).where(F.col("total_cars").isNotNull())
+    raw = read_snapshots(spark, source_dir)
+    spans = list((SP.DEFAULT_PERIODS if periods is None else periods).values())
+    if spans and all(spans):
+        # All copies of a snapshot row share its ts, so the range may come before the deduplication and reach the scan.
+        raw = raw.where(reduce(or_, (C.local_days_predicate(first, last) for first, last in spans)))
+    rows = S.enrich(S.current_rows(raw)).where(F.col("total_cars").isNotNull())
     rows = rows.withColumn("y", F.col("total_cars")).select(
         "row_id", "ts", "y", "hour", "weekday", "grid_key", "grid_lat", "grid_lon"
     )
@@ -44,7 +52,8 @@ def build_splits(
     share: Decimal | str = Decimal("0.1"),
 ) -> DataFrame:
     """Train and test rows per period with ``role``; unseen test keys removed."""
-    split = SP.stratified_split(modelling_rows(spark, source_dir, periods), "y", "row_id", share, seed, GROUP)
+    rows = materialize(modelling_rows(spark, source_dir, periods))  # read for quantiles, counts and coverage
+    split = SP.stratified_split(rows, "y", "row_id", share, seed, GROUP)
     covered = SP.drop_unseen(split, ["grid_key", "hour", "weekday"], GROUP)
     return covered.withColumn("role", F.when(F.col("is_test"), F.lit("test")).otherwise(F.lit("train")))
 
@@ -86,8 +95,10 @@ class Models:
         return N.attach_predictions(test.select(*GROUP, "row_id", "y", "hour", "grid_key", "grid_lat", "grid_lon"), preds, GROUP, ks)
 
 
-def _models(spark: SparkSession, source_dir: str) -> Models:
-    return Models(materialize(build_splits(spark, source_dir)))
+def _models(spark: SparkSession, source_dir: str, only: str | None = None) -> Models:
+    """Models of all periods, or of one, for which only its days are read."""
+    periods = {only: SP.DEFAULT_PERIODS[only]} if only else None
+    return Models(materialize(build_splits(spark, source_dir, periods)))
 
 
 def training_mean(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
@@ -124,7 +135,7 @@ def hour_grid_weekday_model(spark: SparkSession, source_dir: str, decimals: int
 
 
 def effects_prediction_map(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
-    m = _models(spark, source_dir)
+    m = _models(spark, source_dir, "day")
     pred = E.predict(m.test.where(F.col("period") == "day"), m.model, GROUP, ["hour", "grid_key"])
     return round_doubles(pred.select("row_id", "grid_lon", "grid_lat", "y", "prediction"), decimals)
 
@@ -132,14 +143,14 @@ def effects_prediction_map(spark: SparkSession, source_dir: str, decimals: int |
 def availability_forecast_grid(spark: SparkSession, source_dir: str, output: str | None = None, decimals: int | None = 6) -> DataFrame:
     m = _models(spark, source_dir)
     full = {name: t.where(F.col("period") == "full") for name, t in m.model.items()}
-    out = round_doubles(E.forecast_grid(full, GROUP).select("grid_key", "weekday", "hour", "prediction"), decimals)
+    out = E.forecast_grid(full, GROUP).select("grid_key", "weekday", "hour", "prediction")
     if output:
         out.write.mode("overwrite").parquet(output)
-    return out
+    return round_doubles(out, decimals)
 
 
 def knn_predict(spark: SparkSession, source_dir: str, period: str = "day", k: int = 5, decimals: int | None = 6) -> DataFrame:
-    pred = _models(spark, source_dir).knn([k], [period])
+    pred = _models(spark, source_dir, period).knn([k], [period])
     return round_doubles(pred.select("row_id", "k", "y", "prediction"), decimals)
 
 
@@ -149,12 +160,12 @@ def knn_rmse_by_period(spark: SparkSession, source_dir: str, decimals: int | Non
 
 
 def knn_rmse(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
-    pred = _models(spark, source_dir).knn(KS, ["day"])
+    pred = _models(spark, source_dir, "day").knn(KS, ["day"])
     return round_doubles(E.rmse(pred, ["k"]), decimals)
 
 
 def knn_prediction_map(spark: SparkSession, source_dir: str, k: int = 5, decimals: int | None = 6) -> DataFrame:
-    pred = _models(spark, source_dir).knn([k], ["day"])
+    pred = _models(spark, source_dir, "day").knn([k], ["day"])
     return round_doubles(pred.select("row_id", "grid_lon", "grid_lat", "y", "prediction"), decimals)
 
 
@@ -193,7 +204,7 @@ def tuning_curve(train: DataFrame, ks: list[int] = KS, replicates: int = 25, see
 
 
 def knn_tuning_curve(spark: SparkSession, source_dir: str, replicates: int = 25, seed: int = 1, decimals: int | None = 6) -> DataFrame:
-    m = _models(spark, source_dir)
+    m = _models(spark, source_dir, "day")
     return round_doubles(tuning_curve(m.train.where(F.col("period") == "day"), KS, replicates, seed), decimals)
 
 
@@ -205,7 +216,7 @@ def best_k(curve: DataFrame) -> DataFrame:
 
 
 def knn_best_k(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
-    m = _models(spark, source_dir)
+    m = _models(spark, source_dir, "day")
     return round_doubles(best_k(tuning_curve(m.train.where(F.col("period") == "day"))), decimals)
 
 
@@ -253,10 +264,9 @@ def model_comparison(
         "position int, period string, model int, method string",
     )
     out = labels.join(F.broadcast(scores), ["period", "model"], "left").select("position", "method", "rmse")
-    out = round_doubles(out, decimals)
     if output:
         out.coalesce(1).write.mode("overwrite").parquet(output)
-    return out
+    return round_doubles(out, decimals)
 
 
 _PERIOD_ROWS = f"""

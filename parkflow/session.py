@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,5 +82,14 @@ def round_doubles(df: DataFrame, decimals: int | None = 6) -> DataFrame:
     return df.select(*cols)
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored Parquet table, or None when nothing has been written there yet.
+
+    Any other fault is raised: a table that exists but cannot be read must not pass for an empty one.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -29,11 +29,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from parkflow.functions import columns as C
 from parkflow.operators import snapshots as S
-from parkflow.session import materialize
+from parkflow.session import materialize, read_or_none
 from parkflow.sources.tables import SNAPSHOT_SCHEMA
 
 STORED_COLUMNS = ["row_id", "ts", "latitude", "longitude", "total_cars", "cars_list", "ingested_at"]
@@ -82,13 +81,6 @@ def hour_partition(ts: str = "ts") -> Column:
     return F.date_format(F.col(ts).cast("timestamp"), "yyyy-MM-dd-HH")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _overwrite_partitions(df: DataFrame, path: str, column: str, spread: str | None = None) -> None:
     """Rewrite the partitions present in ``df``; the ``spread`` column splits a partition over several tasks."""
     spark = df.sparkSession
@@ -175,7 +167,7 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables) -> None:
         keyed = batch.where(F.col("ts").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         fresh = _latest(keyed).withColumn(HOUR, hour_partition())
         hours = fresh.select(HOUR).distinct()
-        stored = _read(spark, tables.clean)
+        stored = read_or_none(spark, tables.clean)
         if stored is not None:
             touched = stored.join(F.broadcast(hours), HOUR, "left_semi")
             merged = _latest(touched.select(*STORED_COLUMNS, HOUR).unionByName(fresh))
