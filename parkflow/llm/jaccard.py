@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkflow.llm import textops
@@ -105,9 +105,23 @@ def least_difference(one: bytes, two: bytes) -> int:
     return int((short ^ np.bitwise_xor.reduce(long.reshape(len(short), -1), axis=1)).sum())
 
 
-def _pairs_by_signature(signatures: DataFrame, percent: int) -> DataFrame:
-    """Distinct candidate pairs (a, b), a < b, whose sizes permit a link."""
-    order = Window.partitionBy("signature").orderBy(F.xxhash64("node", F.pmod("signature", F.lit(4))), "node")
+def _parts(spark: SparkSession) -> np.ndarray:
+    """One number per shuffle partition that Spark's hash sends there."""
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbers = spark.range(count * 40).select(F.col("id").cast("int").alias("part"))
+    found = numbers.groupBy(F.pmod(F.hash("part"), F.lit(count))).agg(F.min("part").alias("part"))
+    return np.array(sorted(r["part"] for r in found.collect()), np.int32)
+
+
+def _pairs_by_signature(packed: DataFrame, percent: int) -> DataFrame:
+    """Distinct candidate pairs (a, b), a < b, whose sizes permit a link.
+
+    Signatures travel in lists, one per task, batch and partition, and are unpacked where they are
+    needed: that takes half the room of single rows.
+    """
+    here = packed.repartition("part").select("part", F.explode(F.arrays_zip("signature", "node", "n")).alias("s"))
+    signatures = here.select("part", "s.signature", "s.node", "s.n")
+    order = Window.partitionBy("part", "signature").orderBy(F.xxhash64("node", F.pmod("signature", F.lit(4))), "node")
     me = F.struct("node", "n")
     near = signatures.select("node", "n", F.array(F.lag(me).over(order), F.first(me).over(order)).alias("others"))
     near = near.select("node", "n", F.explode("others").alias("other")).where("other is not null and other.node <> node")
@@ -172,11 +186,20 @@ def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_
 
     def sign(batches):
         for batch in batches:
+            found = []
+            nodes = batch.column(0).to_numpy()
             for first, _, data, bounds in textops.chunks(batch.column(1)):
                 shingles, edges = shingle_sets(data, bounds, shingle)
                 signatures, owner = segment_signatures(shingles, edges, percent)
-                values = [pa.array((signatures >> UNUSED_BITS).view(np.int64)), batch.column(0).take(pa.array(first + owner)), pa.array(np.diff(edges)[owner])]
-                yield pa.RecordBatch.from_arrays(values, ["signature", "node", "n"])
+                found.append(((signatures >> UNUSED_BITS).view(np.int64), first + owner, np.diff(edges)[owner].astype(np.int32)))
+            if not found:
+                continue
+            signatures, owner, n = (np.concatenate(x) for x in zip(*found))
+            part = signatures % len(parts)
+            order = np.lexsort((owner, part))
+            ends = pa.array(np.searchsorted(part[order], np.arange(len(parts) + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (signatures, nodes[owner], n)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts), *lists], ["part", "signature", "node", "n"])
 
     def collect_sets(batches):
         for batch in batches:
@@ -194,8 +217,9 @@ def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_
         common = int((both[1:] == both[:-1]).sum())
         return 100 * common >= percent * (n_left + n_right - common)
 
+    parts = _parts(docs.sparkSession)
     rows = materialize(map_batches(texts, describe, "id long, node long, n long, sketch binary"))
-    pairs = _pairs_by_signature(map_batches(texts.select("node", "text"), sign, "signature long, node long, n long"), percent)
+    pairs = _pairs_by_signature(map_batches(texts.select("node", "text"), sign, "part int, signature array<long>, node array<long>, n array<int>"), percent)
     nodes = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     pairs = materialize(_filter_pairs(_with_both(pairs, nodes, "sketch"), may_link))
 
