@@ -15,7 +15,7 @@ import numpy as np
 
 from parkflow.llm import textops
 
-CACHE_STRETCHES = 2_000_000
+CACHE_STRETCHES = 1_000_000
 
 
 class IdCache:
