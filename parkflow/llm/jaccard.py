@@ -1,11 +1,13 @@
 """Linking documents whose sets of word shingles have a high Jaccard similarity.
 
-1. The universe of shingles is dealt into segments, more of them for larger sets, and each
-   set is indexed by the contents of just so many segments that two linked sets must agree in
-   one (:func:`segment_signatures`).
-2. Sets that share a signature are candidates. Within a signature's group each set is paired with the
-   group's first set and with the one before it, in an order that varies between signatures; so
-   the pairs grow with the rows, however large a group is.
+1. The universe of shingles is dealt into segments, more of them for larger sets. A set is indexed by the
+   contents of as many segments as two linked sets can differ in, and one more, so that they agree in
+   one (:func:`segment_signatures`). Which segments is a matter of cost: those with rare contents, by counts
+   over all documents, so a passage that many documents share hardly ever makes them candidates.
+2. Sets that share a signature are candidates. First each set is paired with its group's first set and with the one
+   before it, which joins up most groups of near copies. Where members of a group are still apart, those outside its
+   main component are then compared with every other member. So no link between components is missed,
+   and copies are not expanded into all pairs.
 3. A parity sketch, a bit per shingle, bounds the difference of a pair from below and drops
    most pairs; the rest are verified on the whole sets.
 4. Connected components of the links are found by repeated hooking to the smallest neighbour.
@@ -23,12 +25,13 @@ from pyspark.sql import functions as F
 from parkflow.llm import textops
 from parkflow.llm.repeats import LAST_ID, keyed_texts
 from parkflow.llm.workers import map_batches
-from parkflow.session import materialize
+from parkflow.session import materialize, scratch_path
 
 SHINGLE = 5
 BAND = 16  # sizes of a band differ by less than this factor
 # Signatures are most of what is shuffled. Two leading zero bytes shrink them, and what then coincides by chance is verified away.
 UNUSED_BITS = np.uint64(16)
+COST_BITS = 18  # counts of signatures are kept in so many cells, whatever the input's size
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,15 +56,16 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.nd
     return shingles, np.searchsorted(text, np.arange(len(bounds)))
 
 
-def segment_signatures(shingles: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def segment_signatures(shingles: np.ndarray, edges: np.ndarray, percent: int, cost: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Signatures such that two linked sets have one in common, and the text of each.
 
     Sets of sizes r <= s link only if at most D = (r + s) (1 - t) / (1 + t) elements differ, t
     being the similarity. A hash deals the universe out into segments, whose number depends on
-    the size band. Each differing element spoils one segment; so of the first D + 1 segments
-    in which a set has elements, one is equal in both sets, and it is among the first D + 1 of the other set, or the
-    other way round. A signature is the hash of a segment's elements. A set is entered under its own
-    band and, if a smaller partner can lie in the band below, under that one too.
+    the size band; the smallest sets have each element in a segment of its own. A signature is the hash of a
+    segment's elements. Each differing element spoils one segment, so of any D + 1 signatures of a set the other
+    has at least one. If both sets are entered under their first D + 1 in an order that all sets share, they meet:
+    the order is by ``cost`` (see :func:`signature_cells`), then by value. Without ``cost`` all signatures are
+    returned. A set is entered under its own band and, if a smaller partner can lie in the band below, under that one too.
     """
     size = np.diff(edges)
     text = np.repeat(np.arange(len(size)), size)
@@ -72,24 +76,48 @@ def segment_signatures(shingles: np.ndarray, edges: np.ndarray, percent: int) ->
     for lower in (False, True):
         use = band - lower
         takes = (size > 0) & (~np.bool_(lower) | ((band > 0) & (percent * size < 100 * BAND**band)))
-        # Largest difference to a partner: one larger by 1/t, or for the lower band a smaller one.
-        partner = np.where(lower, np.minimum(size, BAND**band), 100 * size // percent)
-        differ = (size + partner) * (100 - percent) // (100 + percent)
-        segments = (BAND ** (use + 1) // 2 + 1).astype(np.uint64)
+        segments = np.where(use > 0, BAND ** (np.maximum(use, 0) + 1) // 2 + 1, 1 << 32).astype(np.uint64)
         chosen = takes[text]
         one, own = shingles[chosen], text[chosen]
+        if not len(own):
+            continue
         # Sorted shingles lie in rising segments.
         segment = ((one >> np.uint64(32)) * segments[own]) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate([[True], (segment[1:] != segment[:-1]) | (own[1:] != own[:-1])])) if len(own) else np.zeros(0, np.int64)
-        content = np.add.reduceat(textops.mix(one), first) if len(first) else one
-        own = own[first]
-        rank = np.arange(len(own)) - np.searchsorted(own, own)
-        kept = rank <= differ[own]
-        found.append(textops.mix(content[kept] + textops.mix((segment[first][kept] << np.uint64(8)) + use[own[kept]].astype(np.uint64))))
-        owner.append(own[kept])
+        first = np.flatnonzero(np.concatenate([[True], (segment[1:] != segment[:-1]) | (own[1:] != own[:-1])]))
+        content, own = np.add.reduceat(textops.mix(one), first), own[first]
+        signature = textops.mix(content + textops.mix((segment[first] << np.uint64(8)) + use[own].astype(np.uint64))) >> UNUSED_BITS
+        if cost is not None:
+            order = np.lexsort((signature, cost[signature_cells(signature)], own))
+            signature, own = signature[order], own[order]
+            # Largest difference to a partner: one larger by 1/t, or for the lower band a smaller one.
+            partner = np.where(lower, np.minimum(size, BAND**band), 100 * size // percent)
+            differ = (size + partner) * (100 - percent) // (100 + percent)
+            kept = np.arange(len(own)) - np.searchsorted(own, own) <= differ[own]
+            signature, own = signature[kept], own[kept]
+        found.append(signature)
+        owner.append(own)
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate(found), np.concatenate(owner)
 
 
+def signature_cells(signatures: np.ndarray) -> np.ndarray:
+    """The cell in which each signature is counted; its count stands for the cost of using the signature."""
+    return (signatures & np.uint64((1 << COST_BITS) - 1)).astype(np.int64)
+
+
+def pack_set(shingles: np.ndarray) -> bytes:
+    """48 bits of each sorted shingle hash, the high bytes apart, as they compress well."""
+    high = (shingles >> np.uint64(48)).astype(np.uint16)
+    return (high >> 8).astype(np.uint8).tobytes() + high.astype(np.uint8).tobytes() + (shingles >> np.uint64(16)).astype(np.uint32).tobytes()
+
+
+def unpack_set(packed: bytes) -> np.ndarray:
+    n = len(packed) // 6
+    top, next_byte = np.frombuffer(packed, np.uint8, 2 * n).reshape(2, n).astype(np.uint64)
+    return (top << np.uint64(40)) | (next_byte << np.uint64(32)) | np.frombuffer(packed[2 * n :], np.uint32)
+
+
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """For each cell of the universe, whether it holds an odd number of the shingles; about a bit per shingle."""
     bits = max(6, int(len(shingles)).bit_length())
@@ -113,20 +141,39 @@ def _parts(spark: SparkSession) -> np.ndarray:
     return np.array(sorted(r["part"] for r in found.collect()), np.int32)
 
 
-def _pairs_by_signature(packed: DataFrame, percent: int) -> DataFrame:
-    """Distinct candidate pairs (a, b), a < b, whose sizes permit a link.
+def _signature_groups(packed: DataFrame) -> DataFrame:
+    """The nodes of every signature that several have, each with the group's first node and the one before it.
 
     Signatures travel in lists, one per task, batch and partition, and are unpacked where they are
-    needed: that takes half the room of single rows.
+    needed: that takes half the room of single rows. The order of a group varies between signatures.
     """
     here = packed.repartition("part").select("part", F.explode(F.arrays_zip("signature", "node", "n")).alias("s"))
     signatures = here.select("part", "s.signature", "s.node", "s.n")
     order = Window.partitionBy("part", "signature").orderBy(F.xxhash64("node", F.pmod("signature", F.lit(4))), "node")
     me = F.struct("node", "n")
-    near = signatures.select("node", "n", F.array(F.lag(me).over(order), F.first(me).over(order)).alias("others"))
-    near = near.select("node", "n", F.explode("others").alias("other")).where("other is not null and other.node <> node")
+    near = signatures.select("signature", "node", "n", F.lag(me).over(order).alias("before"), F.first(me).over(order).alias("first"), F.lead("node").over(order).alias("after"))
+    # A text's copies follow each other; one of them stands for all.
+    return near.where("(before is null and after is not null) or before.node <> node").drop("after")
+
+
+def _pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of each row's ``node`` and ``other`` whose sizes permit a link."""
     fits = F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * percent
-    return near.where(fits).select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+    fitting = rows.where("other is not null and other.node <> node").where(fits)
+    return fitting.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+
+
+def _pairs_between_components(groups: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs that may link two components: in each group, the nodes outside its main component with all others."""
+    larger = groups.where("before is not null and before.node <> first.node").select("signature").distinct()
+    members = groups.select("signature", "node", "n").join(larger, "signature", "left_semi")
+    members = members.join(roots, "node", "left").select("signature", "node", "n", F.coalesce("root", "node").alias("root"))
+    parts = members.groupBy("signature", "root").agg(F.count(F.lit(1)).alias("size"))
+    parts = parts.groupBy("signature").agg(F.max(F.struct("size", "root")).alias("main"), F.count(F.lit(1)).alias("parts"))
+    members = materialize(members.join(parts.where("parts > 1").select("signature", F.col("main.root").alias("main")), "signature"))
+    outside = members.where("root <> main").select("signature", "node", "n", "root")
+    others = members.select("signature", F.struct("node", "n").alias("other"), F.col("root").alias("other_root"))
+    return _pairs(outside.join(others, "signature").where("root <> other_root"), percent)
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -175,6 +222,16 @@ def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_
     null id is greater than all others.
     """
     texts = keyed_texts(docs, id_column, text_column).select("id", F.col("hash").alias("node"), "text")
+    spark = docs.sparkSession
+
+    def count(batches):
+        total = np.zeros(1 << COST_BITS, np.int64)
+        for batch in batches:
+            for _, _, data, bounds in textops.chunks(batch.column(0)):
+                signatures, _ = segment_signatures(*shingle_sets(data, bounds, shingle), percent)
+                total += np.bincount(signature_cells(signatures), minlength=len(total))
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total[cells])], ["cell", "n"])
 
     def describe(batches):
         for batch in batches:
@@ -190,8 +247,8 @@ def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_
             nodes = batch.column(0).to_numpy()
             for first, _, data, bounds in textops.chunks(batch.column(1)):
                 shingles, edges = shingle_sets(data, bounds, shingle)
-                signatures, owner = segment_signatures(shingles, edges, percent)
-                found.append(((signatures >> UNUSED_BITS).view(np.int64), first + owner, np.diff(edges)[owner].astype(np.int32)))
+                signatures, owner = segment_signatures(shingles, edges, percent, cost.value)
+                found.append((signatures.view(np.int64), first + owner, np.diff(edges)[owner].astype(np.int32)))
             if not found:
                 continue
             signatures, owner, n = (np.concatenate(x) for x in zip(*found))
@@ -205,29 +262,43 @@ def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_
         for batch in batches:
             for first, last, data, bounds in textops.chunks(batch.column(1)):
                 shingles, edges = shingle_sets(data, bounds, shingle)
-                sets = [shingles[a:b].tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+                sets = [pack_set(shingles[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], pa.array(np.diff(edges)), pa.array(sets, pa.binary())], ["node", "n", "shingles"])
 
     def may_link(left, right, n_left, n_right):
         return least_difference(left, right) * (100 + percent) <= (n_left + n_right) * (100 - percent)
 
     def do_link(left, right, n_left, n_right):
-        both = np.concatenate([np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)])
+        both = np.concatenate([unpack_set(left), unpack_set(right)])
         both.sort()
         common = int((both[1:] == both[:-1]).sum())
         return 100 * common >= percent * (n_left + n_right - common)
 
-    parts = _parts(docs.sparkSession)
+    def links(pairs):
+        """Those of the pairs that link."""
+        pairs = materialize(_filter_pairs(_with_both(pairs, nodes, "sketch"), may_link))
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = wanted.join(rows.groupBy("node").agg(F.min("id").alias("id")), "node")  # one text per node
+        sets = map_batches(texts.join(wanted, ["id", "node"]).select("node", "text"), collect_sets, "node long, n long, shingles binary")
+        sets = materialize(sets.dropDuplicates(["node"]))
+        return materialize(_filter_pairs(_with_both(pairs, sets, "shingles"), do_link))
+
+    parts = _parts(spark)
+    counts = map_batches(texts.select("text"), count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    costs = np.zeros(1 << COST_BITS, np.int64)
+    costs[counts.column("cell").to_numpy()] = counts.column("n").to_numpy()
+    cost = spark.sparkContext.broadcast(costs)
+
     rows = materialize(map_batches(texts, describe, "id long, node long, n long, sketch binary"))
-    pairs = _pairs_by_signature(map_batches(texts.select("node", "text"), sign, "part int, signature array<long>, node array<long>, n array<int>"), percent)
     nodes = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-    pairs = materialize(_filter_pairs(_with_both(pairs, nodes, "sketch"), may_link))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = wanted.join(rows.groupBy("node").agg(F.min("id").alias("id")), "node")  # one text per node
-    sets = map_batches(texts.join(wanted, ["id", "node"]).select("node", "text"), collect_sets, "node long, n long, shingles binary")
-    sets = materialize(sets.dropDuplicates(["node"]))
-    roots = components(_filter_pairs(_with_both(pairs, sets, "shingles"), do_link))
+    signed = map_batches(texts.select("node", "text"), sign, "part int, signature array<long>, node array<long>, n array<int>")
+    path = scratch_path(spark, "signature-groups")
+    _signature_groups(signed).write.parquet(path)
+    groups = spark.read.parquet(path)
+
+    near = links(_pairs(groups.select("node", "n", F.explode(F.array("before", "first")).alias("other")), percent))
+    far = links(_pairs_between_components(groups, components(near), percent))
+    roots = components(near.union(far))
 
     rooted = rows.select("id", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.where("n > 0").groupBy("root").agg(F.min("id").alias("component"))
