@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkflow.llm import textops
@@ -32,6 +32,7 @@ BAND = 16  # sizes of a band differ by less than this factor
 # Signatures are most of what is shuffled. Two leading zero bytes shrink them, and what then coincides by chance is verified away.
 UNUSED_BITS = np.uint64(16)
 COST_BITS = 18  # counts of signatures are kept in so many cells, whatever the input's size
+MARK_BITS = 25  # as are marks of the texts to fetch: at most 4 MB; when crowded they let more texts through, which a join drops
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,6 +177,20 @@ def _pairs_between_components(groups: DataFrame, roots: DataFrame, percent: int)
     return _pairs(outside.join(others, "signature").where("root <> other_root"), percent)
 
 
+def _mark() -> Column:
+    """The bit that stands for a text."""
+    return F.pmod(F.xxhash64("node", "id"), F.lit(1 << MARK_BITS))
+
+
+def _marks(wanted: DataFrame) -> np.ndarray:
+    """A bit set in which the marks of all wanted texts are set."""
+    marks = wanted.select(_mark().alias("mark"))
+    bits = marks.groupBy(F.expr("mark div 32").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(mark % 32 as int))")).alias("bits")).toArrow()
+    words = np.zeros(1 << (MARK_BITS - 5), np.uint32)
+    words[bits.column("word").to_numpy()] = bits.column("bits").to_numpy()
+    return words
+
+
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     left = nodes.select(F.col("node").alias("a"), F.col(column).alias("left"), F.col("n").alias("n_left"))
     right = nodes.select(F.col("node").alias("b"), F.col(column).alias("right"), F.col("n").alias("n_right"))
@@ -258,12 +273,18 @@ def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_
             lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (signatures, nodes[owner], n)]
             yield pa.RecordBatch.from_arrays([pa.array(parts), *lists], ["part", "signature", "node", "n"])
 
-    def collect_sets(batches):
-        for batch in batches:
-            for first, last, data, bounds in textops.chunks(batch.column(1)):
-                shingles, edges = shingle_sets(data, bounds, shingle)
-                sets = [pack_set(shingles[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], pa.array(np.diff(edges)), pa.array(sets, pa.binary())], ["node", "n", "shingles"])
+    def collect_sets(marks):
+        def run(batches):
+            for batch in batches:
+                mark = batch.column(3).to_numpy()
+                batch = batch.filter(pa.array((marks.value[mark >> 5] >> (mark & 31).astype(np.uint32)) & 1 == 1))
+                for first, last, data, bounds in textops.chunks(batch.column(2)):
+                    shingles, edges = shingle_sets(data, bounds, shingle)
+                    sets = [pack_set(shingles[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+                    values = [batch.column(0)[first:last], batch.column(1)[first:last], pa.array(np.diff(edges)), pa.array(sets, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(values, ["id", "node", "n", "shingles"])
+
+        return run
 
     def may_link(left, right, n_left, n_right):
         return least_difference(left, right) * (100 + percent) <= (n_left + n_right) * (100 - percent)
@@ -279,7 +300,10 @@ def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_
         pairs = materialize(_filter_pairs(_with_both(pairs, nodes, "sketch"), may_link))
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = wanted.join(rows.groupBy("node").agg(F.min("id").alias("id")), "node")  # one text per node
-        sets = map_batches(texts.join(wanted, ["id", "node"]).select("node", "text"), collect_sets, "node long, n long, shingles binary")
+        wanted = materialize(wanted)
+        marks = spark.sparkContext.broadcast(_marks(wanted))
+        sets = map_batches(texts.select("id", "node", "text", _mark().alias("mark")), collect_sets(marks), "id long, node long, n long, shingles binary")
+        sets = sets.join(wanted, ["id", "node"]).select("node", "n", "shingles")
         sets = materialize(sets.dropDuplicates(["node"]))
         return materialize(_filter_pairs(_with_both(pairs, sets, "shingles"), do_link))
 
