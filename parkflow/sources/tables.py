@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,20 +80,42 @@ def read_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "feed_files")
 
 
+FEED_HEADER = ("timestamp", "latitude", "longitude", "total_cars", "carsList")
+
+
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Plain CSV feed exports (a file, folder or glob) as typed snapshot columns.
 
     Columns are matched by the header names timestamp, latitude, longitude,
-    total_cars and carsList, in any order; fields are double-quote quoted. A value
+    total_cars and carsList, in any order, which may differ between files; fields are double-quote quoted. A value
     that does not read as its type, and ``NA`` or an empty field, is null. Rows keep
     no row id or arrival time; zipped deliveries go through the feed loader instead.
     Spark splits the files into line ranges, so one large export is read by many tasks.
     """
-    raw = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("nullValue", "NA").csv(path)
-    text = {c.strip(): F.trim(F.col(f"`{c}`")) for c in raw.columns}
-    missing = {"timestamp", "latitude", "longitude", "total_cars", "carsList"} - set(text)
-    if missing:
-        raise ValueError(f"feed header lacks {sorted(missing)}")
+    files = _files_by_header(spark, path) or {FEED_HEADER: []}
+    return reduce(DataFrame.unionByName, (_typed_csv(spark, names, paths) for names, paths in files.items()))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files that have lines, by the column names in their header."""
+    is_header = reduce(Column.__and__, (F.contains("value", F.lit(name)) for name in FEED_HEADER))
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.when(is_header, F.col("value")).alias("header"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for file, header in lines.groupBy("file").agg(F.max("header")).collect():
+        names = tuple(name.strip('\ufeff" \t') for name in (header or "").split(","))
+        missing = set(FEED_HEADER) - set(names)
+        if missing:
+            raise ValueError(f"the feed header of {file} lacks {sorted(missing)}")
+        found.setdefault(names, []).append(unquote(file))
+    return found
+
+
+def _typed_csv(spark: SparkSession, names: tuple[str, ...], paths: list[str]) -> DataFrame:
+    """Files that share a header, as typed snapshot columns."""
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    reader = spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"').option("nullValue", "NA")
+    raw = reader.csv(paths) if paths else spark.createDataFrame([], schema)
+    text = {name: F.trim(F.col(f"`{name}`")) for name in FEED_HEADER}
 
     def typed(c, pattern, kind):
         return F.when(c.rlike(pattern), c.try_cast(kind))

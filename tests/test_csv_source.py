@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from parkflow.sources.tables import read_feed_csv
 
 
@@ -19,3 +21,21 @@ def test_reads_typed_columns_by_header(spark, tmp_path):
         (dt.datetime(2026, 4, 1, 6, 3, 11, 250000), 55.7, 12.5, None, None),
         (None, None, 12.5, None, "[3]"),
     ]
+
+
+def test_files_of_a_folder_may_order_columns_differently(spark, tmp_path):
+    # Made-up feed files for the test.
+    (tmp_path / "a.csv").write_text('timestamp,latitude,longitude,total_cars,carsList\n2026-04-01 06:00:00,32.1,34.8,1,"[7]"\n')
+    (tmp_path / "b 2.csv").write_text('\ufefflongitude,latitude,carsList,total_cars,timestamp\r\n34.9,32.2,"[8, 9]",2,2026-04-01 07:00:00\r\n')
+    (tmp_path / "empty.csv").write_text("")
+    rows = read_feed_csv(spark, str(tmp_path)).orderBy("ts").collect()
+    assert [tuple(r) for r in rows] == [
+        (dt.datetime(2026, 4, 1, 6), 32.1, 34.8, 1, "[7]"),
+        (dt.datetime(2026, 4, 1, 7), 32.2, 34.9, 2, "[8, 9]"),
+    ]
+
+
+def test_a_file_without_a_header_is_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("2026-04-01 06:00:00,32.1,34.8,1,[]\n")
+    with pytest.raises(ValueError, match="lacks"):
+        read_feed_csv(spark, str(tmp_path))
