@@ -4,10 +4,11 @@
    contents of as many segments as two linked sets can differ in, and one more, so that they agree in
    one (:func:`segment_signatures`). Which segments is a matter of cost: those with rare contents, by counts
    over all documents, so a passage that many documents share hardly ever makes them candidates.
-2. Sets that share a signature are candidates. First each set is paired with its group's first set and with the one
-   before it, which joins up most groups of near copies. Where members of a group are still apart, those outside its
-   main component are then compared with every other member. So no link between components is missed,
-   and copies are not expanded into all pairs.
+2. Sets that share a signature are candidates. First each set is paired with its group's first set, which has
+   the least of its own, and with the one before it, which joins up most groups of near copies. Where members of a group are still apart, those outside its
+   main component are then compared with the other members. So no link between components is missed,
+   and copies are not expanded into all pairs. What two sets have before the first signature they share tells
+   them apart, so sets that share a passage but have too much else between them are not compared at all.
 3. A parity sketch, a bit per shingle, bounds the difference of a pair from below and drops
    most pairs; the rest are verified on the whole sets.
 4. Connected components of the links are found by repeated hooking to the smallest neighbour.
@@ -29,6 +30,7 @@ from parkflow.session import materialize, scratch_path
 
 SHINGLE = 5
 BAND = 16  # sizes of a band differ by less than this factor
+FINENESS = 64  # segments for each shingle of a band's largest sets; few segments then hold several shingles
 # Signatures are most of what is shuffled. Two leading zero bytes shrink them, and what then coincides by chance is verified away.
 UNUSED_BITS = np.uint64(16)
 COST_BITS = 18  # counts of signatures are kept in so many cells, whatever the input's size
@@ -57,8 +59,8 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.nd
     return shingles, np.searchsorted(text, np.arange(len(bounds)))
 
 
-def segment_signatures(shingles: np.ndarray, edges: np.ndarray, percent: int, cost: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures such that two linked sets have one in common, and the text of each.
+def segment_signatures(shingles: np.ndarray, edges: np.ndarray, percent: int, cost: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Signatures such that two linked sets have one in common, the text of each, and two counts that bound differences.
 
     Sets of sizes r <= s link only if at most D = (r + s) (1 - t) / (1 + t) elements differ, t
     being the similarity. A hash deals the universe out into segments, whose number depends on
@@ -67,17 +69,23 @@ def segment_signatures(shingles: np.ndarray, edges: np.ndarray, percent: int, co
     has at least one. If both sets are entered under their first D + 1 in an order that all sets share, they meet:
     the order is by ``cost`` (see :func:`signature_cells`), then by value. Without ``cost`` all signatures are
     returned. A set is entered under its own band and, if a smaller partner can lie in the band below, under that one too.
+
+    For each signature, ``earlier`` counts the segments before it in its set's order that hold one shingle, and
+    ``crowded`` all segments of the set that hold several. At the first signature that sets A and B share, a
+    shingle counted in ``earlier`` of A is missing from B, or B has it in a crowded segment, with another that
+    A lacks. So A and B differ by at least the sum of both ``earlier``, and A has at
+    least its ``earlier`` less the ``crowded`` of B that B lacks.
     """
     size = np.diff(edges)
     text = np.repeat(np.arange(len(size)), size)
-    found, owner = [], []
+    found = []
     band = np.zeros(len(size), np.int64)
     while (more := BAND ** (band + 1) <= size).any():
         band[more] += 1
     for lower in (False, True):
         use = band - lower
         takes = (size > 0) & (~np.bool_(lower) | ((band > 0) & (percent * size < 100 * BAND**band)))
-        segments = np.where(use > 0, BAND ** (np.maximum(use, 0) + 1) // 2 + 1, 1 << 32).astype(np.uint64)
+        segments = np.where(use > 0, np.minimum(FINENESS * BAND ** (np.maximum(use, 0) + 1), 1 << 32), 1 << 32).astype(np.uint64)
         chosen = takes[text]
         one, own = shingles[chosen], text[chosen]
         if not len(own):
@@ -85,21 +93,25 @@ def segment_signatures(shingles: np.ndarray, edges: np.ndarray, percent: int, co
         # Sorted shingles lie in rising segments.
         segment = ((one >> np.uint64(32)) * segments[own]) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], (segment[1:] != segment[:-1]) | (own[1:] != own[:-1])]))
+        single = np.diff(np.append(first, len(own))) == 1
         content, own = np.add.reduceat(textops.mix(one), first), own[first]
+        crowded = np.bincount(own[~single], minlength=len(size))
         signature = textops.mix(content + textops.mix((segment[first] << np.uint64(8)) + use[own].astype(np.uint64))) >> UNUSED_BITS
         if cost is not None:
             order = np.lexsort((signature, cost[signature_cells(signature)], own))
-            signature, own = signature[order], own[order]
+            signature, own, single = signature[order], own[order], single[order]
             # Largest difference to a partner: one larger by 1/t, or for the lower band a smaller one.
             partner = np.where(lower, np.minimum(size, BAND**band), 100 * size // percent)
             differ = (size + partner) * (100 - percent) // (100 + percent)
             kept = np.arange(len(own)) - np.searchsorted(own, own) <= differ[own]
-            signature, own = signature[kept], own[kept]
-        found.append(signature)
-        owner.append(own)
+        else:
+            kept = np.ones(len(own), bool)
+        before = np.cumsum(single) - single
+        before -= before[np.searchsorted(own, own)]
+        found.append((signature[kept], own[kept], before[kept].astype(np.int32), crowded[own[kept]].astype(np.int32)))
     if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(found), np.concatenate(owner)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def signature_cells(signatures: np.ndarray) -> np.ndarray:
@@ -148,11 +160,11 @@ def _signature_groups(packed: DataFrame) -> DataFrame:
     Signatures travel in lists, one per task, batch and partition, and are unpacked where they are
     needed: that takes half the room of single rows. The order of a group varies between signatures.
     """
-    here = packed.repartition("part").select("part", F.explode(F.arrays_zip("signature", "node", "n")).alias("s"))
-    signatures = here.select("part", "s.signature", "s.node", "s.n")
-    order = Window.partitionBy("part", "signature").orderBy(F.xxhash64("node", F.pmod("signature", F.lit(4))), "node")
+    here = packed.repartition("part").select("part", F.explode(F.arrays_zip("signature", "node", "n", "earlier", "crowded")).alias("s"))
+    signatures = here.select("part", "s.signature", "s.node", "s.n", "s.earlier", "s.crowded")
+    order = Window.partitionBy("part", "signature").orderBy("earlier", F.xxhash64("node", F.pmod("signature", F.lit(4))), "node")
     me = F.struct("node", "n")
-    near = signatures.select("signature", "node", "n", F.lag(me).over(order).alias("before"), F.first(me).over(order).alias("first"), F.lead("node").over(order).alias("after"))
+    near = signatures.select("signature", "node", "n", "earlier", "crowded", F.lag(me).over(order).alias("before"), F.first(me).over(order).alias("first"), F.lead("node").over(order).alias("after"))
     # A text's copies follow each other; one of them stands for all.
     return near.where("(before is null and after is not null) or before.node <> node").drop("after")
 
@@ -165,16 +177,29 @@ def _pairs(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_between_components(groups: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs that may link two components: in each group, the nodes outside its main component with all others."""
-    larger = groups.where("before is not null and before.node <> first.node").select("signature").distinct()
-    members = groups.select("signature", "node", "n").join(larger, "signature", "left_semi")
-    members = members.join(roots, "node", "left").select("signature", "node", "n", F.coalesce("root", "node").alias("root"))
+    """Candidate pairs that may link two components: in each group, the nodes outside its main component with the others.
+
+    A pair is made where the shingles that both have before the signature leave room for a link. That holds at
+    the first signature that two linked sets share, and hardly ever at the later ones. Nodes for which it
+    fails even with the group's best partner are dropped before any pairs are made.
+    """
+    least = groups.groupBy("signature").agg(F.min("earlier").alias("least"), F.max("crowded").alias("most"), F.count(F.lit(1)).alias("size"))
+    least = least.where("size > 3").drop("size")  # all members of smaller groups have been compared
+    # A partner has at most 100 / percent times the shingles, and lacks at most 1 - percent / 100 of them.
+    room = F.expr(f"(earlier + least) * {percent}L <= n * {100 - percent}L and (earlier - most) * 100L <= n * {100 - percent}L")
+    members = groups.select("signature", "node", "n", "earlier", "crowded").join(least, "signature").where(room).drop("least", "most")
+    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     parts = members.groupBy("signature", "root").agg(F.count(F.lit(1)).alias("size"))
     parts = parts.groupBy("signature").agg(F.max(F.struct("size", "root")).alias("main"), F.count(F.lit(1)).alias("parts"))
     members = materialize(members.join(parts.where("parts > 1").select("signature", F.col("main.root").alias("main")), "signature"))
-    outside = members.where("root <> main").select("signature", "node", "n", "root")
-    others = members.select("signature", F.struct("node", "n").alias("other"), F.col("root").alias("other_root"))
-    return _pairs(outside.join(others, "signature").where("root <> other_root"), percent)
+    outside = members.where("root <> main").select("signature", "node", "n", "earlier", "crowded", "root")
+    others = members.select("signature", F.struct("node", "n", "earlier", "crowded").alias("other"), F.col("root").alias("other_root"))
+    fits = F.expr(
+        f"(earlier + other.earlier) * {100 + percent}L <= (n + other.n) * {100 - percent}L"
+        f" and (earlier - other.crowded) * {100 + percent}L <= n * 100L - other.n * {percent}L"
+        f" and (other.earlier - crowded) * {100 + percent}L <= other.n * 100L - n * {percent}L"
+    )
+    return _pairs(outside.join(others, "signature").where("root <> other_root").where(fits), percent)
 
 
 def _mark() -> Column:
@@ -243,7 +268,7 @@ def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_
         total = np.zeros(1 << COST_BITS, np.int64)
         for batch in batches:
             for _, _, data, bounds in textops.chunks(batch.column(0)):
-                signatures, _ = segment_signatures(*shingle_sets(data, bounds, shingle), percent)
+                signatures = segment_signatures(*shingle_sets(data, bounds, shingle), percent)[0]
                 total += np.bincount(signature_cells(signatures), minlength=len(total))
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total[cells])], ["cell", "n"])
@@ -262,16 +287,16 @@ def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_
             nodes = batch.column(0).to_numpy()
             for first, _, data, bounds in textops.chunks(batch.column(1)):
                 shingles, edges = shingle_sets(data, bounds, shingle)
-                signatures, owner = segment_signatures(shingles, edges, percent, cost.value)
-                found.append((signatures.view(np.int64), first + owner, np.diff(edges)[owner].astype(np.int32)))
+                signatures, owner, *differ = segment_signatures(shingles, edges, percent, cost.value)
+                found.append((signatures.view(np.int64), first + owner, np.diff(edges)[owner].astype(np.int32), *differ))
             if not found:
                 continue
-            signatures, owner, n = (np.concatenate(x) for x in zip(*found))
+            signatures, owner, *counts = (np.concatenate(x) for x in zip(*found))
             part = signatures % len(parts)
             order = np.lexsort((owner, part))
             ends = pa.array(np.searchsorted(part[order], np.arange(len(parts) + 1)), pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (signatures, nodes[owner], n)]
-            yield pa.RecordBatch.from_arrays([pa.array(parts), *lists], ["part", "signature", "node", "n"])
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (signatures, nodes[owner], *counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts), *lists], ["part", "signature", "node", "n", "earlier", "crowded"])
 
     def collect_sets(marks):
         def run(batches):
@@ -315,7 +340,7 @@ def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_
 
     rows = materialize(map_batches(texts, describe, "id long, node long, n long, sketch binary"))
     nodes = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-    signed = map_batches(texts.select("node", "text"), sign, "part int, signature array<long>, node array<long>, n array<int>")
+    signed = map_batches(texts.select("node", "text"), sign, "part int, signature array<long>, node array<long>, n array<int>, earlier array<int>, crowded array<int>")
     path = scratch_path(spark, "signature-groups")
     _signature_groups(signed).write.parquet(path)
     groups = spark.read.parquet(path)
