@@ -184,3 +184,42 @@ def trip_demand_by_hour(trip_rows: DataFrame, current: DataFrame, offset_hours:
         .withColumn("trips_per_day", F.col("trips") / F.col("days"))
         .select("weekday", "hour", "trips", "days", "trips_per_day")
     )
+
+
+def dwell_distribution(sessions: DataFrame, offset_hours: int = C.LOCAL_OFFSET_HOURS) -> DataFrame:
+    """How long cars stand, in minutes, per map cell and local hour in which the session starts."""
+    minutes = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts")) / F.lit(6e7)
+    hour = C.hour_of_day(C.local_time("start_ts", offset_hours))
+    stays = sessions.select(C.grid_columns()["grid_key"].alias("grid_key"), hour.alias("hour"), minutes.alias("minutes"))
+    stats = stays.groupBy("grid_key", "hour").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("minutes").alias("mean_minutes"),
+        F.percentile("minutes", [0.25, 0.5, 0.75, 0.9]).alias("_q"),
+        F.max("minutes").alias("max_minutes"),
+    )
+    names = ["p25_minutes", "median_minutes", "p75_minutes", "p90_minutes"]
+    quantiles = [F.get(F.col("_q"), i).alias(name) for i, name in enumerate(names)]
+    return stats.select("grid_key", "hour", "sessions", "mean_minutes", *quantiles, "max_minutes")
+
+
+def rebalancing_need(trip_rows: DataFrame, current: DataFrame, offset_hours: int = C.LOCAL_OFFSET_HOURS) -> DataFrame:
+    """Cars expected in a map cell at a local hour, less the trips that start there then on a typical day.
+
+    A snapshot without a row for the cell counts as no cars there.
+    """
+    local = C.local_time("ts", offset_hours)
+    hour = C.hour_of_day(local).alias("hour")
+    cars = current.groupBy(C.grid_columns()["grid_key"].alias("grid_key"), hour).agg(F.sum(F.coalesce("total_cars", F.lit(0))).alias("cars"))
+    times = current.select("ts").distinct().groupBy(hour).agg(
+        F.count(F.lit(1)).alias("snapshots"), F.count_distinct(C.local_day("ts", offset_hours)).alias("days")
+    )
+    departure = C.hour_of_day(C.local_time("depart_after", offset_hours)).alias("hour")
+    departures = trip_rows.groupBy(F.col("origin_grid_key").alias("grid_key"), departure).agg(F.count(F.lit(1)).alias("trips"))
+    joined = cars.join(F.broadcast(times), "hour").join(departures, ["grid_key", "hour"], "left")
+    rates = joined.select(
+        "grid_key",
+        "hour",
+        (F.col("cars") / F.col("snapshots")).alias("expected_cars"),
+        (F.coalesce("trips", F.lit(0)) / F.col("days")).alias("trips_per_day"),
+    )
+    return rates.withColumn("surplus", F.col("expected_cars") - F.col("trips_per_day"))

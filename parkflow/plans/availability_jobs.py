@@ -39,7 +39,7 @@ def write_by_local_day(df: DataFrame, output: str, ts_col: str = "ts") -> None:
     try:
         (
             df.withColumn("local_day", C.local_day(ts_col))
-            .repartition("local_day")
+            .hint("rebalance", "local_day")  # a large day is split over several tasks
             .write.mode("overwrite")
             .partitionBy("local_day")
             .parquet(output)

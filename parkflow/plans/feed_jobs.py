@@ -209,6 +209,17 @@ def trip_demand_by_hour(spark: SparkSession, source_dir: str, decimals: int | No
     return round_doubles(K.trip_demand_by_hour(K.trips(K.parking_sessions(current)), current), decimals)
 
 
+def cell_dwell_distribution(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
+    """Where and when cars stand idle longest."""
+    return round_doubles(K.dwell_distribution(K.parking_sessions(_current(spark, source_dir))), decimals)
+
+
+def fleet_rebalancing_need(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
+    """Where cars are short of demand and where they exceed it, to say where to move them."""
+    current = _current(spark, source_dir)
+    return round_doubles(K.rebalancing_need(K.trips(K.parking_sessions(current)), current), decimals)
+
+
 CAR_ROSTER_SQL = f"""
 WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}
 SELECT car_id, count(*) AS sightings, min(ts) AS first_ts, max(ts) AS last_ts
@@ -293,3 +304,25 @@ days AS (SELECT (dayofweek(d) + 1)::INT AS weekday, count(*) AS days
 t AS (SELECT (dayofweek(depart_after + INTERVAL 2 HOUR) + 1)::INT AS weekday, hour(depart_after + INTERVAL 2 HOUR)::INT AS hour,
              count(*) AS trips FROM trips GROUP BY 1, 2)
 SELECT weekday, hour, trips, days, round(trips / days, 6) AS trips_per_day FROM t LEFT JOIN days USING (weekday)"""
+
+_CELL = "(floor(latitude * 1000 + 0.5)::BIGINT * 10000000 + floor(longitude * 1000 + 0.5)::BIGINT * 10)"
+
+CELL_DWELL_DISTRIBUTION_SQL = f"""
+WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {_SESSIONS},
+stays AS (SELECT {_CELL} AS grid_key, hour(start_ts + INTERVAL 2 HOUR)::INT AS hour,
+                 (epoch_us(end_ts) - epoch_us(start_ts)) / 6e7 AS minutes FROM sessions)
+SELECT grid_key, hour, count(*) AS sessions, round(avg(minutes), 6) AS mean_minutes,
+       round(quantile_cont(minutes, 0.25), 6) AS p25_minutes, round(quantile_cont(minutes, 0.5), 6) AS median_minutes,
+       round(quantile_cont(minutes, 0.75), 6) AS p75_minutes, round(quantile_cont(minutes, 0.9), 6) AS p90_minutes,
+       round(max(minutes), 6) AS max_minutes
+FROM stays GROUP BY 1, 2"""
+
+FLEET_REBALANCING_NEED_SQL = f"""
+WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {_SESSIONS}, {_TRIPS},
+cars AS (SELECT {_CELL} AS grid_key, hour({Q.LOCAL})::INT AS hour, sum(coalesce(total_cars, 0)) AS cars FROM current_rows GROUP BY 1, 2),
+times AS (SELECT hour({Q.LOCAL})::INT AS hour, count(DISTINCT ts) AS snapshots, count(DISTINCT CAST({Q.LOCAL} AS DATE)) AS days
+          FROM current_rows GROUP BY 1),
+departures AS (SELECT origin_grid_key AS grid_key, hour(depart_after + INTERVAL 2 HOUR)::INT AS hour, count(*) AS trips FROM trips GROUP BY 1, 2)
+SELECT grid_key, hour, round(cars / snapshots, 6) AS expected_cars, round(coalesce(trips, 0) / days, 6) AS trips_per_day,
+       round(cars / snapshots - coalesce(trips, 0) / days, 6) AS surplus
+FROM cars JOIN times USING (hour) LEFT JOIN departures USING (grid_key, hour)"""

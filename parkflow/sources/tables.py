@@ -83,17 +83,18 @@ def read_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
 FEED_HEADER = ("timestamp", "latitude", "longitude", "total_cars", "carsList")
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Plain CSV feed exports (a file, folder or glob) as typed snapshot columns.
 
     Columns are matched by the header names timestamp, latitude, longitude,
     total_cars and carsList, in any order, which may differ between files; fields are double-quote quoted. A value
     that does not read as its type, and ``NA`` or an empty field, is null. Rows keep
     no row id or arrival time; zipped deliveries go through the feed loader instead.
-    Spark splits the files into line ranges, so one large export is read by many tasks.
+    Quoted fields may hold line breaks, so each file is read by one task. Without ``line_breaks``
+    Spark splits the files into line ranges, and one large export is read by many tasks.
     """
     files = _files_by_header(spark, path) or {FEED_HEADER: []}
-    return reduce(DataFrame.unionByName, (_typed_csv(spark, names, paths) for names, paths in files.items()))
+    return reduce(DataFrame.unionByName, (_typed_csv(spark, names, paths, line_breaks) for names, paths in files.items()))
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
@@ -110,10 +111,10 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     return found
 
 
-def _typed_csv(spark: SparkSession, names: tuple[str, ...], paths: list[str]) -> DataFrame:
+def _typed_csv(spark: SparkSession, names: tuple[str, ...], paths: list[str], line_breaks: bool) -> DataFrame:
     """Files that share a header, as typed snapshot columns."""
     schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    reader = spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"').option("nullValue", "NA")
+    reader = spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"').option("nullValue", "NA").option("multiLine", line_breaks)
     raw = reader.csv(paths) if paths else spark.createDataFrame([], schema)
     text = {name: F.trim(F.col(f"`{name}`")) for name in FEED_HEADER}
 
