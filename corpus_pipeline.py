@@ -41,11 +41,11 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of similar ones: that with the smallest id.
 
-    Documents without words resemble nothing and all stay.
+    Documents without words resemble nothing and all stay. Ids may be null or repeated.
     """
     linked = jaccard.link_similar(docs)
     first = F.min(F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.col("node").alias("hash"))).alias("first")
-    kept = linked.where("n_shingles > 0").groupBy("component_id").agg(first).select("first.id", "first.hash", F.lit(True).alias("_kept"))
+    kept = linked.where("n_shingles > 0").groupBy("root").agg(first).select("first.id", "first.hash", F.lit(True).alias("_kept"))
     text = F.coalesce("text", F.lit(""))
     marked = docs.withColumn("_id", F.coalesce("doc_id", F.lit((1 << 63) - 1))).withColumn("_hash", F.xxhash64(text))
     marked = marked.join(kept.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), "_kept"), ["_id", "_hash"], "left")

@@ -254,12 +254,13 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The id, n_shingles and component_id of every document, and its text's hash (``node``).
+    """The id, n_shingles and component_id of every document, its text's hash (``node``) and ``root``.
 
     Two documents link if their sets of distinct shingles of ``shingle`` words, A to Z in lower case,
     share at least ``percent`` hundredths of their union. component_id is the smallest id that
     can be reached by links. Documents without words, null texts included, link with nothing. A
-    null id is greater than all others.
+    null id is greater than all others. Where ids are null or repeated, groups that have nothing in
+    common can have the same component_id; ``root``, the smallest node of the group, tells them apart.
     """
     texts = keyed_texts(docs, id_column, text_column).select("id", F.col("hash").alias("node"), "text")
     spark = docs.sparkSession
@@ -353,4 +354,4 @@ def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_
     smallest = rooted.where("n > 0").groupBy("root").agg(F.min("id").alias("component"))
     result = rooted.join(smallest, "root", "left").withColumn("component", F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")))
     named = [F.when(F.col(c) != LAST_ID, F.col(c)).alias(name) for c, name in (("id", id_column), ("component", "component_id"))]
-    return result.select(named[0], F.col("n").alias("n_shingles"), named[1], "node")
+    return result.select(named[0], F.col("n").alias("n_shingles"), named[1], "node", "root")

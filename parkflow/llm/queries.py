@@ -35,7 +35,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles, directly or by links."""
-    return jaccard.link_similar(_table(spark, folder, "documents"), percent=75).drop("node")
+    return jaccard.link_similar(_table(spark, folder, "documents"), percent=75).drop("node", "root")
 
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
