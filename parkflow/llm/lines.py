@@ -1,6 +1,7 @@
 """Removing boilerplate lines, judged by how common they are within their site.
 
-For each host, the share of its pages that contain a line is compared with a limit. A page
+For each host, the share of its pages that contain a line is compared with a limit. Copies of
+a page count once, or a page copied often would be boilerplate from end to end. A page
 has only so many lines, so a host has at most (lines per page / limit) boilerplate lines,
 however many pages it has: the list that is joined to its pages stays small.
 """
@@ -23,16 +24,17 @@ def drop_boilerplate_lines(
     """The rows of ``docs`` with their boilerplate lines taken out of the text.
 
     A line goes if more than ``max_share`` of its host's pages contain it, and at least
-    ``min_pages`` do. Lines of white space alone stay, as they part paragraphs. Rows without
-    a host are one host together. A null text stays null and counts as a page. Adds
+    ``min_pages`` do; rows of a host with equal texts are one page. Lines of white space alone stay,
+    as they part paragraphs. Rows without a host are one host together. Null texts stay null and count as a page. Adds
     ``n_lines`` and ``n_removed_lines``; other columns are left as they are.
     """
     host = F.coalesce(F.col(f"`{host_column}`").cast("string"), F.lit(""))
     text = F.col(f"`{text_column}`")
-    pages = docs.select(host.alias("host"), F.split(text, "\n").alias("lines"))
+    filled = F.filter(F.array_distinct(F.split(text, "\n")), lambda line: F.trim(line) != "")
+    # Hashes stand for texts and lines, so that no text is shuffled.
+    pages = docs.select(host.alias("host"), F.xxhash64(text).alias("page"), F.transform(filled, lambda line: F.xxhash64(line)).alias("lines")).distinct()
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    seen = pages.select("host", F.explode(F.array_distinct("lines")).alias("line"))
-    seen = seen.where(F.trim("line") != "").groupBy("host", F.xxhash64("line").alias("line")).agg(F.count(F.lit(1)).alias("with_line"))
+    seen = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line"))
     common = seen.where(F.col("with_line") >= min_pages).join(totals, "host").where(F.col("with_line") > max_share * F.col("pages"))
     common = common.groupBy("host").agg(F.collect_list("line").alias("_common"))
     spread = common.select("host", "_common", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))

@@ -38,6 +38,14 @@ def test_boilerplate_lines(spark):
     assert lines.drop_boilerplate_lines(docs.limit(0)).collect() == []
 
 
+def test_copied_pages_are_no_boilerplate(spark):
+    copied = "menu\nan article\nthat was copied"
+    pages = [(i, copied, "site") for i in range(20)] + [(20 + i, f"menu\nown text {i}", "site") for i in range(20)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in lines.drop_boilerplate_lines(docs).collect()}
+    assert found == {i: "an article\nthat was copied" if i < 20 else f"own text {i - 20}" for i in range(40)}
+
+
 @pytest.mark.parametrize(
     ("url", "host", "path", "rule", "verdict"),
     [
