@@ -21,6 +21,8 @@ from parkflow.llm.workers import map_batches
 UNKNOWN = "und"
 GRAM = 4
 SLOT_BITS = 20
+FEW_TEXTS = 50  # too few to tell from the counts which n-grams are noise
+LEAST_COVERED = 0.9
 
 # Letters keep their (lower-case) bytes, all else becomes a blank.
 _FOLD = textops.LOWER.copy()
@@ -58,8 +60,21 @@ def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first >> shift, (first << np.uint64(SLOT_BITS)) >> shift, before
 
 
+def usual_grams(grams: np.ndarray, n_texts: int, min_count: int) -> np.ndarray:
+    """The distinct n-grams that occur at least ``min_count`` times in a sample of ``n_texts`` texts.
+
+    Rarer ones are left out as noise only where the sample is large enough for that: all are kept of a few
+    texts, and the count is lowered until the kept ones make up ``LEAST_COVERED`` of the sample.
+    """
+    found, count = np.unique(grams, return_counts=True)
+    least = min_count if n_texts >= FEW_TEXTS else 1
+    while least > 1 and count[count >= least].sum() < LEAST_COVERED * count.sum():
+        least -= 1
+    return found[count >= least]
+
+
 def fit_filters(labelled: DataFrame, per_language: int = 500, min_count: int = 3, text_column: str = "text", language_column: str = "lang") -> LanguageFilters:
-    """Filters of the n-grams that occur at least ``min_count`` times in a language's sample.
+    """Filters of the n-grams that are usual in a language's sample (see :func:`usual_grams`).
 
     The sample holds about ``per_language`` texts of each language, taken by a hash of the
     text, so it doesn't grow with the table. Rows without text or language are left out. At most 64 languages
@@ -82,8 +97,7 @@ def fit_filters(labelled: DataFrame, per_language: int = 500, min_count: int = 3
         for _, _, data, bounds in textops.chunks(texts):
             one, two, _ = _grams(data, bounds)
             found.append((one << np.uint64(SLOT_BITS)) | two)
-        grams, count = np.unique(np.concatenate(found), return_counts=True)
-        grams = grams[count >= min_count]
+        grams = usual_grams(np.concatenate(found), len(texts), min_count)
         for slot in (grams >> np.uint64(SLOT_BITS), grams & np.uint64((1 << SLOT_BITS) - 1)):
             slots[slot] |= np.uint64(1 << bit)
     filled = np.array([((slots >> np.uint64(bit)) & np.uint64(1)).mean() for bit in range(len(languages))])

@@ -11,3 +11,12 @@ def test_unrelated_documents_stay_whatever_their_ids(spark):
     assert len(kept) == 6
     assert {(None, one), (5, three), (5, four), (None, None), (None, " ")} < set(kept)
     assert ((None, two) in kept) != ((None, two + " more") in kept)
+
+
+def test_languages_with_few_examples(spark):
+    # Made-up sentences; two texts are all there is of the language.
+    rare = ["今天天气很好,我们一起去公园散步吧。", "图书馆每天早上九点开门,晚上六点关门。"]
+    rows = [(i, f"the cat number {i} sat on the mat and slept", "en") for i in range(80)] + [(100 + i, t, "zh") for i, t in enumerate(rare)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows}
