@@ -1,7 +1,7 @@
 """Language identification with one Bloom filter per language, laid side by side.
 
-The filters share their hash functions, and one word per slot holds a bit for each
-language. So two look-ups return the set of all languages that contain an n-gram. A text
+The filters share their hash functions, and each slot holds a bit for every language, in
+words of 64. So two look-ups per word return the languages that contain an n-gram. A text
 gets, per language, the share of its n-grams found there, less what the filter's false
 positives would give; the largest share decides.
 """
@@ -31,7 +31,7 @@ _FOLD[:0x80][[not chr(b).isalpha() for b in range(0x80)]] = 0x20
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Language names, the slots' bit sets, and each filter's rate of false positives."""
+    """Language names, the slots' bit sets (a row for each 64 languages), and each filter's rate of false positives."""
 
     languages: list[str]
     slots: np.ndarray
@@ -77,21 +77,19 @@ def fit_filters(labelled: DataFrame, per_language: int = 500, min_count: int = 3
     """Filters of the n-grams that are usual in a language's sample (see :func:`usual_grams`).
 
     The sample holds about ``per_language`` texts of each language, taken by a hash of the
-    text, so it doesn't grow with the table. Rows without text or language are left out. At most 64 languages
-    can be told apart.
+    text, so it doesn't grow with the table. Rows without text or language are left out. The filters take 8 MB
+    for each 64 languages.
     """
     rows = labelled.select(F.col(f"`{text_column}`").alias("text"), F.col(f"`{language_column}`").cast("string").alias("lang")).where("text is not null and lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy("lang").limit(65).collect()}
-    if len(counts) > 64:
-        raise ValueError("at most 64 languages can be told apart")
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(counts)
     draw = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000))
     wanted = F.lit(False)
     for language in languages:
         wanted = wanted | ((F.col("lang") == language) & (draw < int(1_000_000 * per_language / counts[language])))
     sample = rows.where(wanted).collect() if languages else []
-    slots = np.zeros(1 << SLOT_BITS, np.uint64)
-    for bit, language in enumerate(languages):
+    slots = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), np.uint64)
+    for number, language in enumerate(languages):
         texts = pa.array([r["text"] for r in sample if r["lang"] == language], pa.string())
         found = [np.zeros(0, np.uint64)]
         for _, _, data, bounds in textops.chunks(texts):
@@ -99,8 +97,8 @@ def fit_filters(labelled: DataFrame, per_language: int = 500, min_count: int = 3
             found.append((one << np.uint64(SLOT_BITS)) | two)
         grams = usual_grams(np.concatenate(found), len(texts), min_count)
         for slot in (grams >> np.uint64(SLOT_BITS), grams & np.uint64((1 << SLOT_BITS) - 1)):
-            slots[slot] |= np.uint64(1 << bit)
-    filled = np.array([((slots >> np.uint64(bit)) & np.uint64(1)).mean() for bit in range(len(languages))])
+            slots[number // 64, slot] |= np.uint64(1 << number % 64)
+    filled = np.array([((slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(languages))])
     return LanguageFilters(languages, slots, filled**2)
 
 
@@ -126,13 +124,14 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text_column: st
             best, score = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
             for first, last, data, bounds in textops.chunks(batch.column(batch.num_columns - 1)):
                 one, two, before = _grams(data, bounds)
-                found = model.slots[one] & model.slots[two]
                 total = np.maximum(np.diff(before), 1)
                 shares = np.zeros((size, last - first))
-                for bit in range(len(model.languages)):
-                    hits = np.concatenate([[0], np.cumsum((found >> np.uint64(bit)) & np.uint64(1))]).astype(np.int64)
+                for i in range(len(model.languages)):
+                    if i % 64 == 0:
+                        found = model.slots[i // 64, one] & model.slots[i // 64, two]
+                    hits = np.concatenate([[0], np.cumsum((found >> np.uint64(i % 64)) & np.uint64(1))]).astype(np.int64)
                     share = np.diff(hits[before]) / total
-                    shares[bit] = (share - model.false_rate[bit]) / (1 - model.false_rate[bit])
+                    shares[i] = (share - model.false_rate[i]) / (1 - model.false_rate[i])
                 best[first:last], score[first:last] = shares.argmax(0), np.clip(shares.max(0), 0, 1)
             known = batch.column(batch.num_columns - 2).to_numpy(zero_copy_only=False) & bool(model.languages)
             language = np.where(known, np.array(model.languages or [UNKNOWN], object)[best], UNKNOWN)

@@ -27,6 +27,14 @@ def test_texts_without_letters_or_examples(spark):
     assert found == {1: "und", 2: "und", 3: "und", 4: "en"}
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    letters = "abcdefghijklm"
+    made = [(f"{a}{b}{a}{a} {b}{b}{a}{b} {a}{b}{b}{a}", f"{a}{b}") for a in letters for b in letters if a != b]  # made-up languages
+    docs = spark.createDataFrame(made, "text string, lang string")
+    found = language.identify_language(docs, language.fit_filters(docs)).collect()
+    assert len(found) == 156 and all(r.lang == r.lang_pred for r in found)
+
+
 def test_boilerplate_lines(spark):
     pages = [(i, f"menu\nown text {i}\n\nend {i % 2}", "big") for i in range(40)] + [(90 + i, "menu\nmine", "small") for i in range(3)] + [(99, None, None)]
     docs = spark.createDataFrame(pages, "doc_id long, text string, source string")
