@@ -9,10 +9,11 @@ positives would give; the largest share decides.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.llm import textops
@@ -73,24 +74,34 @@ def usual_grams(grams: np.ndarray, n_texts: int, min_count: int) -> np.ndarray:
     return found[count >= least]
 
 
+def sample_texts(rows: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
+    """At most ``per_language`` distinct texts of each language: those with the smallest hashes.
+
+    ``counts`` holds about how many distinct texts each language has. Twice as many as wanted are drawn by
+    their hash, so that only these are shuffled, and copies are dropped before they are counted off.
+    """
+    sizes = F.broadcast(rows.sparkSession.createDataFrame(list(counts.items()), "lang string, n long"))
+    drawn = rows.withColumn("draw", F.xxhash64("text", F.lit(11))).join(sizes, "lang")
+    drawn = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= 2.0 * per_language / F.col("n")).select("lang", "draw", "text").distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    return drawn.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "text").sortWithinPartitions("lang")
+
+
 def fit_filters(labelled: DataFrame, per_language: int = 500, min_count: int = 3, text_column: str = "text", language_column: str = "lang") -> LanguageFilters:
     """Filters of the n-grams that are usual in a language's sample (see :func:`usual_grams`).
 
-    The sample holds about ``per_language`` texts of each language, taken by a hash of the
-    text, so it doesn't grow with the table. Rows without text or language are left out. The filters take 8 MB
+    The sample holds at most ``per_language`` distinct texts of each language, taken by a hash of the
+    text, and is fetched language by language, so it doesn't grow with the table. Rows without text or language are left out. The filters take 8 MB
     for each 64 languages.
     """
     rows = labelled.select(F.col(f"`{text_column}`").alias("text"), F.col(f"`{language_column}`").cast("string").alias("lang")).where("text is not null and lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     languages = sorted(counts)
-    draw = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000))
-    wanted = F.lit(False)
-    for language in languages:
-        wanted = wanted | ((F.col("lang") == language) & (draw < int(1_000_000 * per_language / counts[language])))
-    sample = rows.where(wanted).collect() if languages else []
     slots = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), np.uint64)
-    for number, language in enumerate(languages):
-        texts = pa.array([r["text"] for r in sample if r["lang"] == language], pa.string())
+    sample = sample_texts(rows, counts, per_language).toLocalIterator() if languages else []
+    for language, group in groupby(sample, lambda r: r["lang"]):
+        number = languages.index(language)
+        texts = pa.array([r["text"] for r in group], pa.string())
         found = [np.zeros(0, np.uint64)]
         for _, _, data, bounds in textops.chunks(texts):
             one, two, _ = _grams(data, bounds)

@@ -35,6 +35,14 @@ def test_more_languages_than_a_word_has_bits(spark):
     assert len(found) == 156 and all(r.lang == r.lang_pred for r in found)
 
 
+def test_sample_is_bounded_and_free_of_copies(spark):
+    texts = [("copied", "en")] * 500 + [(f"text {i}", "en") for i in range(300)] + [("eins", "de"), ("eins", "de"), ("zwei", "de")]
+    rows = spark.createDataFrame(texts, "text string, lang string")
+    for limit in (1, 20, 1000):
+        found = [tuple(r) for r in language.sample_texts(rows, {"en": 301, "de": 2}, limit).collect()]
+        assert len(set(found)) == len(found) == min(limit, 301) + min(limit, 2)
+
+
 def test_boilerplate_lines(spark):
     pages = [(i, f"menu\nown text {i}\n\nend {i % 2}", "big") for i in range(40)] + [(90 + i, "menu\nmine", "small") for i in range(3)] + [(99, None, None)]
     docs = spark.createDataFrame(pages, "doc_id long, text string, source string")
