@@ -6,8 +6,8 @@ longest piece first, into the fullest sequence that still holds it. Dual feasibl
 functions give a lower bound on the sequences that any packing of the group needs. A
 group that meets its bound keeps its packing, but for its emptiest sequence. A group with
 a gap gives up the documents of all sequences that are not nearly full. The documents given
-up are dealt out anew and packed again, until they fit into one group or no round saves
-a sequence.
+up are dealt out anew and packed again, until they fit into one group or a round saves
+no sequence. The last packing is kept whole.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from parkflow.session import materialize
 
 GROUP_PIECES = 100_000
 NEARLY_FULL = 0.995
+MAX_ROUNDS = 99
 
 
 def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: int, id_column: str, text_column: str) -> DataFrame:
@@ -151,12 +152,12 @@ def pack_documents(
     columns, done, before = left.columns, [], None
     kind = docs.schema[id_column].dataType.simpleString()
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, open boolean"
-    for turn in range(1, 100):
+    for turn in range(1, MAX_ROUNDS + 1):
         count = left.count()
         groups = -(-count // group_pieces)
         packed = materialize(map_batches(left.repartition(max(1, groups)), _pack_group(capacity, turn), schema))
         given = packed.where("open").agg(F.count_distinct("sequence_id")).first()[0]
-        if groups <= 1 or given == before:
+        if groups <= 1 or turn == MAX_ROUNDS or (before is not None and given >= before):
             done.append(packed)
             break
         done.append(packed.where("not open"))

@@ -45,6 +45,14 @@ def test_packing_covers_every_token_without_gaps(docs, rows, tokenizer_dir):
     assert len(sequences) <= packing.fewest_sequences(np.array([r.length for r in found]), 512) + 1
 
 
+def test_no_piece_is_lost_when_the_rounds_run_out(spark, tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_ROUNDS", 1)
+    docs = spark.createDataFrame([(i, "word " * (60 + i % 7)) for i in range(400)], "doc_id long, text string")
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), "rb") as file:
+        found = packing.pack_documents(docs, file.read(), capacity=100, group_pieces=20).collect()
+    assert sorted(r.doc_id for r in found) == list(range(400))
+
+
 def test_bound_is_never_above_a_packing():
     draw = np.random.default_rng(1)
     for _ in range(200):
