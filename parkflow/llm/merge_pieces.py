@@ -4,7 +4,7 @@ A text is split into characters, and the best-scored adjacent pair that is a pie
 vocabulary is joined until none is left. Pieces of such vocabularies hold blanks only at
 their start, and no line feeds, so the stretches between are encoded on their own and
 remembered by the worker. Every stretch that is new to a worker is also encoded by the
-sentencepiece library, many in one call; should the two differ, the library's ids are used.
+sentencepiece library, many in one call; should the two differ, an error is raised.
 """
 
 from __future__ import annotations
@@ -88,7 +88,9 @@ class MergeVocabulary:
         for text, cut, wanted in zip(stretches, lead, expected):
             wanted = wanted if cut and len(text) > 1 else [self.ids[BLANK]] if cut else wanted[skip:]
             own = self.merge(text.replace(" ", BLANK))
-            out.append(own if own == wanted else wanted)
+            if own != wanted:
+                raise ValueError(f"merging {text!r} gives the ids {own}, the sentencepiece library {wanted}")
+            out.append(own)
         return out
 
 

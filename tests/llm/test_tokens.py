@@ -75,3 +75,12 @@ def test_pieces_equal_the_library(docs, rows, tokenizer_dir):
     vocabulary = merge_pieces.MergeVocabulary(model)
     for word in ["thedouhe", "internationalization", "▁▁▁a", "中é"]:
         assert vocabulary.merge("▁" + word) == library.encode(word)
+
+
+def test_merging_decides_and_is_checked(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb") as file:
+        vocabulary = merge_pieces.MergeVocabulary(file.read())
+    assert vocabulary.learn([" the"]) == [vocabulary.merge("▁the")]
+    vocabulary.joins = {}
+    with pytest.raises(ValueError, match="the"):
+        vocabulary.learn([" the"])
