@@ -80,7 +80,7 @@ def sample_texts(rows: DataFrame, counts: dict[str, int], per_language: int) ->
     ``counts`` holds about how many distinct texts each language has. Twice as many as wanted are drawn by
     their hash, so that only these are shuffled, and copies are dropped before they are counted off.
     """
-    sizes = F.broadcast(rows.sparkSession.createDataFrame(list(counts.items()), "lang string, n long"))
+    sizes = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"lang": [*counts], "n": [*counts.values()]})))
     drawn = rows.withColumn("draw", F.xxhash64("text", F.lit(11))).join(sizes, "lang")
     drawn = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= 2.0 * per_language / F.col("n")).select("lang", "draw", "text").distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
