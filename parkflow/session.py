@@ -82,13 +82,14 @@ def round_doubles(df: DataFrame, decimals: int | None = 6) -> DataFrame:
     return df.select(*cols)
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame | None:
     """A stored Parquet table, or None when nothing has been written there yet.
 
-    Any other fault is raised: a table that exists but cannot be read must not pass for an empty one.
+    A folder to which a run without rows wrote no files is an empty table, for which ``schema`` is needed. Any
+    other fault is raised: a table that exists but cannot be read must not pass for an empty one.
     """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
