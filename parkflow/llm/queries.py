@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkflow.llm import fingerprints, jaccard, language, lines, merge_pieces, packing, substrings, suffixes, topk, urls
+from parkflow.llm import decontamination, filter_audit, fingerprints, jaccard, language, lines, merge_pieces, packing, ranking, substrings, suffixes, topk, urls
 from parkflow.llm.workers import read_file
 
 
@@ -107,3 +107,26 @@ URL_RULES = [
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by its characters."""
     return urls.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that score highest for each benchmark item as a query."""
+    return ranking.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and in which items'."""
+    marked = decontamination.mark_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10)
+    return marked.select(
+        "doc_id",
+        "n_words",
+        F.size("hit").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hit") > 0).alias("contaminated"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and what each costs in labelled documents."""
+    return filter_audit.audit_filters(spark, f"{folder}/documents.parquet", _table(spark, folder, "labels"))

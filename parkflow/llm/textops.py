@@ -21,6 +21,10 @@ _ALL = (1 << 64) - 1
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+# All of ASCII but digits and letters: what separates terms.
+NO_TERM = np.zeros(256, bool)
+NO_TERM[:0x80] = [not chr(b).isalnum() for b in range(0x80)]
+
 # Lower-cases A to Z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -85,10 +89,10 @@ def chunks(column, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndar
         first = last
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, bounds: np.ndarray, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and for each text the index of its first word (one more at the end)."""
     blank = np.ones(len(data) + 2, bool)
-    blank[1:-1] = SEPARATOR[data]
+    blank[1:-1] = separator[data]
     inside = ~blank[1:-1]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
