@@ -83,7 +83,7 @@ def credit_changes(rows: DataFrame, credits: DataFrame) -> DataFrame:
 def count_failures(spark: SparkSession, path: str, labels: DataFrame, filters=text_filters, batches: int = BATCHES) -> DataFrame:
     """How many documents of each part fail which filters: part, mask, good, toxic and n.
 
-    ``path`` holds Parquet files with doc_id, text and source, read in about ``batches`` micro-batches. The highest
+    ``path`` is a Parquet file or a folder of them with doc_id, text and source, read in about ``batches`` micro-batches. The highest
     bit of ``mask`` stands for copies.
     """
     stored = spark.read.parquet(path)
@@ -104,8 +104,10 @@ def count_failures(spark: SparkSession, path: str, labels: DataFrame, filters=te
             earlier = session.createDataFrame([], CREDIT_SCHEMA)
         credit_changes(rows, earlier.where(F.col("batch") < number)).write.mode("overwrite").parquet(f"{credits}/batch={number}")
 
-    files = max(1, -(-len(stored.inputFiles()) // batches))
-    source = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files).parquet(path)
+    files = stored.inputFiles()
+    if len(files) == 1 and files[0].endswith(path.rsplit("/", 1)[-1]):
+        path = f"{path[:-1]}[{path[-1]}]"  # a stream reads a folder or a pattern, not a file
+    source = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", max(1, -(-len(files) // batches))).parquet(path)
     query = source.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
     query.awaitTermination()
     counted = read_or_none(spark, counts, COUNT_SCHEMA)

@@ -189,6 +189,16 @@ def test_audit_counts_what_each_order_removes(spark, pages, tmp_path, batches):
     assert sorted(map(tuple, found)) == brute_audit(pages, labels)
 
 
+def test_audit_of_a_single_file(spark, tmp_path):
+    import pandas as pd
+
+    path = str(tmp_path / "documents.parquet")
+    pd.DataFrame({"doc_id": [1, 2], "text": ["a #", "a #"], "source": ["s", "s"]}).to_parquet(path)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    found = filter_audit.audit_filters(spark, path, labels).where("filter_order = 'EDABC' and step <= 2").orderBy("step").collect()
+    assert [(r.removed, r.redundant, r.kept) for r in found] == [(1, 0, 1), (1, 1, 0)]
+
+
 def test_smaller_ids_retract_earlier_credits(spark):
     schema = "id long, size int, hash long, second_hash long, part string, mask int, good boolean, toxic boolean"
 
