@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parkflow.operators.ingest import DECIMAL_PATTERN, INTEGER_PATTERN, NULL_TEXTS, TIME_PATTERN
+from parkflow.operators.ingest import INTEGER_PATTERN, NULL_TEXTS, TIME_PATTERN
 
 SNAPSHOT_SCHEMA = T.StructType(
     [
@@ -80,6 +80,8 @@ def read_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "feed_files")
 
 
+# Exports may write small numbers with an exponent, such as 5.0E-4.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 FEED_HEADER = ("timestamp", "latitude", "longitude", "total_cars", "carsList")
 
 
@@ -98,16 +100,17 @@ def read_feed_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> D
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files that have lines, by the column names in their header."""
-    is_header = reduce(Column.__and__, (F.contains("value", F.lit(name)) for name in FEED_HEADER))
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.when(is_header, F.col("value")).alias("header"))
+    """The files that have lines, by the column names in their header, for which only the first line of each is read."""
     found: dict[tuple[str, ...], list[str]] = {}
-    for file, header in lines.groupBy("file").agg(F.max("header")).collect():
-        names = tuple(name.strip('\ufeff" \t') for name in (header or "").split(","))
+    files = [row["path"] for row in spark.read.format("binaryFile").load(path).where("length > 0").select("path").collect()]
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: spark.read.text(file).first(), files))
+    for file, header in zip(files, headers):
+        names = tuple(name.strip('\ufeff" \t') for name in header[0].split(","))
         missing = set(FEED_HEADER) - set(names)
         if missing:
             raise ValueError(f"the feed header of {file} lacks {sorted(missing)}")
-        found.setdefault(names, []).append(unquote(file))
+        found.setdefault(names, []).append(file)
     return found
 
 
@@ -124,8 +127,8 @@ def _typed_csv(spark: SparkSession, names: tuple[str, ...], paths: list[str], li
     ts = text["timestamp"]
     return raw.select(
         F.when(ts.rlike(TIME_PATTERN), F.regexp_replace(ts, " UTC$", "").try_cast("timestamp_ntz")).alias("ts"),
-        typed(text["latitude"], DECIMAL_PATTERN, "double").alias("latitude"),
-        typed(text["longitude"], DECIMAL_PATTERN, "double").alias("longitude"),
+        typed(text["latitude"], NUMBER_PATTERN, "double").alias("latitude"),
+        typed(text["longitude"], NUMBER_PATTERN, "double").alias("longitude"),
         typed(text["total_cars"], INTEGER_PATTERN, "int").alias("total_cars"),
         F.when(~F.col("`carsList`").isin(*NULL_TEXTS), F.col("`carsList`")).alias("cars_list"),
     )

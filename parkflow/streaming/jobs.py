@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parkflow.functions import columns as C
@@ -37,6 +38,11 @@ from parkflow.sources.tables import SNAPSHOT_SCHEMA
 
 STORED_COLUMNS = ["row_id", "ts", "latitude", "longitude", "total_cars", "cars_list", "ingested_at"]
 HOUR = "ts_hour"
+# Columns of the maintained tables, so that one to which no rows were written yet reads as empty.
+CLEAN_SCHEMA = T.StructType([*SNAPSHOT_SCHEMA, T.StructField(HOUR, T.StringType())])
+AVAILABILITY_SCHEMA = "ts timestamp_ntz, cars_available bigint"
+INVENTORY_SCHEMA = "grid_key bigint, window_start timestamp_ntz, inventory bigint"
+CAR_SCHEMA = "car_id bigint, last_ts timestamp_ntz, latitude double, longitude double, locations_at_last bigint"
 # Target rows per file of the clean table; an hour is split into as many files (and
 # write tasks) as it needs, by a hash of the location.
 CLEAN_ROWS_PER_FILE = 2_000_000
@@ -167,7 +173,7 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables) -> None:
         keyed = batch.where(F.col("ts").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         fresh = _latest(keyed).withColumn(HOUR, hour_partition())
         hours = fresh.select(HOUR).distinct()
-        stored = read_or_none(spark, tables.clean)
+        stored = read_or_none(spark, tables.clean, CLEAN_SCHEMA)
         if stored is not None:
             touched = stored.join(F.broadcast(hours), HOUR, "left_semi")
             merged = _latest(touched.select(*STORED_COLUMNS, HOUR).unionByName(fresh))
@@ -222,25 +228,25 @@ def run_until_caught_up(spark: SparkSession, landing: str, tables: StreamTables,
 
 def current_snapshots(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """The clean snapshot table: the current row per (ts, latitude, longitude)."""
-    return spark.read.parquet(tables.clean).select(*STORED_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(tables.clean).select(*STORED_COLUMNS)
 
 
 def null_key_rows(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return spark.read.parquet(tables.null_keys).select(*STORED_COLUMNS, "batch_id")
+    return spark.read.schema(T.StructType([*SNAPSHOT_SCHEMA, T.StructField("batch_id", T.LongType())])).parquet(tables.null_keys).select(*STORED_COLUMNS, "batch_id")
 
 
 def snapshot_availability(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return spark.read.parquet(tables.availability).select("ts", "cars_available")
+    return spark.read.schema(AVAILABILITY_SCHEMA).parquet(tables.availability).select("ts", "cars_available")
 
 
 def cell_hour_inventory(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    rows = spark.read.parquet(tables.cell_hour_inventory).where(F.col("grid_key").isNotNull())
+    rows = spark.read.schema(INVENTORY_SCHEMA).parquet(tables.cell_hour_inventory).where(F.col("grid_key").isNotNull())
     return rows.select("grid_key", "window_start", "inventory")
 
 
 def car_last_position(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Each car's latest sighting: the per-hour summaries reduced to the latest hour of the car."""
-    per_hour = spark.read.parquet(tables.car_hour_last).where(F.col("car_id").isNotNull())
+    per_hour = spark.read.schema(CAR_SCHEMA).parquet(tables.car_hour_last).where(F.col("car_id").isNotNull())
     return per_hour.groupBy("car_id").agg(
         F.max_by(F.struct("last_ts", "latitude", "longitude", "locations_at_last"), "last_ts").alias("_l")
     ).select("car_id", "_l.last_ts", "_l.latitude", "_l.longitude", "_l.locations_at_last")

@@ -39,3 +39,10 @@ def test_a_file_without_a_header_is_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text("2026-04-01 06:00:00,32.1,34.8,1,[]\n")
     with pytest.raises(ValueError, match="lacks"):
         read_feed_csv(spark, str(tmp_path))
+
+
+def test_small_coordinates_with_exponents(spark, tmp_path):
+    # Made-up feed lines for the test: how doubles close to 0 are exported, and a number with junk.
+    (tmp_path / "a.csv").write_text("timestamp,latitude,longitude,total_cars,carsList\n2026-04-01 06:00:00,5.0E-4,-1e-7,1,[]\n2026-04-01 07:00:00,5E,1.5e+1,1e1,[]\n")
+    rows = read_feed_csv(spark, str(tmp_path)).orderBy("ts").collect()
+    assert [(r.latitude, r.longitude, r.total_cars) for r in rows] == [(0.0005, -1e-7, 1), (None, 15.0, None)]
