@@ -60,6 +60,34 @@ def predict(rows: DataFrame, model: dict[str, DataFrame], group_cols: list[str],
     return out.drop("mu")
 
 
+def nested_errors(rows: DataFrame, model: dict[str, DataFrame], group_cols: list[str], keys: list[str], target: str = "y") -> DataFrame:
+    """Errors of the mean alone and after each effect is added in turn, per ``keys``, from one pass.
+
+    ``rmse`` is an array: with 0, 1, 2, ... effects. Also returns ``rows``, ``unseen_rows`` (their cell has no
+    effect, which adds 0 like any unseen level) and ``bias``, the mean of prediction - target with all effects. Rows that
+    agree in the keys, all levels and the target are summed before they are joined with the model.
+    """
+    factors = [f for f in FACTORS if f in model]
+    by = list(dict.fromkeys([*group_cols, *keys, *factors, target]))
+    out = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    out = out.join(F.broadcast(model["mu"].select(*group_cols, "mu")), group_cols)
+    error = F.col("mu") - F.col(target).cast("double")
+    errors = [error]
+    for factor in factors:
+        table = model[factor].select(*group_cols, factor, F.col("effect").alias(f"_b_{factor}"))
+        out = out.join(table if factor == "grid_key" else F.broadcast(table), [*group_cols, factor], "left")
+        error = error + F.coalesce(F.col(f"_b_{factor}"), F.lit(0.0))
+        errors.append(error)
+    unseen = F.when(F.col("_b_grid_key").isNull(), F.col("_n")).otherwise(0)
+    n = F.sum("_n")
+    return out.groupBy(*keys).agg(
+        n.alias("rows"),
+        F.sum(unseen).alias("unseen_rows"),
+        F.array(*(F.sqrt(F.sum(F.col("_n") * e * e) / n) for e in errors)).alias("rmse"),
+        (F.sum(F.col("_n") * errors[-1]) / n).alias("bias"),
+    )
+
+
 def rmse(pred: DataFrame, group_cols: list[str], target: str = "y", prediction: str = "prediction") -> DataFrame:
     """Root mean squared error per group, with the number of scored rows."""
     err = F.col(target).cast("double") - F.col(prediction)
@@ -113,3 +141,18 @@ def forecast_grid(model: dict[str, DataFrame], group_cols: list[str]) -> DataFra
         *group_cols, "grid_key", F.col("p.weekday").alias("weekday"), F.col("p.hour").alias("hour"),
         (F.col("p.base") + F.col("bg")).alias("prediction"),
     )
+
+
+def model_table(model: dict[str, DataFrame], group_cols: list[str]) -> DataFrame:
+    """A whole model as one table, for storage: the effects, and the mean as a factor without a level."""
+    mean = model["mu"].select(*group_cols, F.lit("mean").alias("factor"), F.lit(None).cast("bigint").alias("level"), F.col("mu").alias("effect"), "rows")
+    return effect_table(model, group_cols, [f for f in FACTORS if f in model]).unionByName(mean)
+
+
+def model_from_table(table: DataFrame, group_cols: list[str]) -> dict[str, DataFrame]:
+    """The model that :func:`model_table` made the table of."""
+    model = {"mu": table.where("factor = 'mean'").select(*group_cols, F.col("effect").alias("mu"), "rows")}
+    for factor in FACTORS:
+        kind = "bigint" if factor == "grid_key" else "int"
+        model[factor] = table.where(F.col("factor") == factor).select(*group_cols, F.col("level").cast(kind).alias(factor), "effect", "rows")
+    return model

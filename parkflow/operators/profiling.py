@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parkflow.operators.quantiles import exact_quantiles
+
 TIME_TYPES = (T.TimestampType, T.TimestampNTZType, T.DateType)
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -58,52 +60,24 @@ def overview(df: DataFrame, order_col: str = "row_id", sample_rows: int = 5) ->
 def column_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     """Min, quartiles, mean, max and null count of numeric and time columns; text gets the null count.
 
-    Time columns are measured in seconds since 1970. Quartiles are exact continuous
-    quantiles; all statistics of all columns come from one aggregate.
+    Time columns are measured in seconds since 1970. Quartiles are exact continuous quantiles, found without
+    gathering a column's values in one task; the rest comes from one aggregate.
     """
-    aggs = []
-    kinds = {}
-    for name in columns:
-        dtype = df.schema[name].dataType
-        c = F.col(name)
-        if isinstance(dtype, TIME_TYPES):
-            v = _epoch_seconds(c)
-        elif isinstance(dtype, NUMERIC_TYPES):
-            v = c.cast("double")
-        else:
-            kinds[name] = "text"
-            aggs.append(F.count_if(c.isNull()).alias(f"{name}__nulls"))
-            continue
-        kinds[name] = "number"
-        aggs += [
-            F.min(v).alias(f"{name}__min"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{name}__q"),
-            F.avg(v).alias(f"{name}__mean"),
-            F.max(v).alias(f"{name}__max"),
-            F.count_if(c.isNull()).alias(f"{name}__nulls"),
-        ]
-    wide = df.agg(*aggs)
-    null_d = F.lit(None).cast("double")
-    rows = []
-    for name in columns:
-        if kinds[name] == "text":
-            stats = [null_d] * 6
-        else:
-            q = F.col(f"{name}__q")
-            stats = [F.col(f"{name}__min"), F.get(q, 0), F.get(q, 1), F.col(f"{name}__mean"), F.get(q, 2), F.col(f"{name}__max")]
-        rows.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                stats[0].alias("min_value"),
-                stats[1].alias("q1"),
-                stats[2].alias("median"),
-                stats[3].alias("mean_value"),
-                stats[4].alias("q3"),
-                stats[5].alias("max_value"),
-                F.col(f"{name}__nulls").cast("bigint").alias("nulls"),
-            )
-        )
-    return wide.select(F.inline(F.array(*rows)))
+    kinds = {name: df.schema[name].dataType for name in columns}
+    values = {name: _epoch_seconds(F.col(f"`{name}`")) for name, kind in kinds.items() if isinstance(kind, TIME_TYPES)}
+    values |= {name: F.col(f"`{name}`").cast("double") for name, kind in kinds.items() if isinstance(kind, NUMERIC_TYPES)}
+    cells = [F.struct(F.lit(name).alias("column_name"), values.get(name, F.lit(None).cast("double")).alias("value"), F.col(f"`{name}`").isNull().alias("missing")) for name in columns]
+    long = df.select(F.inline(F.array(*cells)))
+    totals = long.groupBy("column_name").agg(
+        F.min("value").alias("min_value"), F.avg("value").alias("mean_value"), F.max("value").alias("max_value"), F.count_if("missing").alias("nulls")
+    )
+    quartiles = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75])
+    named = F.explode(F.array(*map(F.lit, columns))).alias("column_name")
+    out = df.sparkSession.range(1).select(named).join(totals, "column_name", "left").join(quartiles, "column_name", "left")
+    q1, median, q3 = (F.get("quantiles", i) for i in range(3))
+    return out.select(
+        "column_name", "min_value", q1.alias("q1"), median.alias("median"), "mean_value", q3.alias("q3"), "max_value", F.coalesce("nulls", F.lit(0)).alias("nulls")
+    )
 
 
 def column_cardinality(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.functions import columns as C
+from parkflow.operators.quantiles import exact_quantiles
 from parkflow.operators.snapshots import SNAPSHOT_KEY, sequence_numbers
 
 # The city map: latitude and longitude bounds in degrees, inclusive.
@@ -117,9 +118,10 @@ def arrival_delay_profile(raw: DataFrame, late_seconds: float = 3600.0, offset_h
     rows = raw.where(F.col("ts").isNotNull()).select(
         C.local_day("ts", offset_hours).alias("local_day"), delay_seconds().alias("delay")
     )
-    return rows.groupBy("local_day").agg(
+    totals = rows.groupBy("local_day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("delay") > late_seconds).alias("late_rows"),
-        F.percentile("delay", 0.99).alias("p99_delay"),
         F.max("delay").alias("max_delay"),
     )
+    tail = exact_quantiles(rows, ["local_day"], "delay", [0.99]).select("local_day", F.get("quantiles", 0).alias("p99_delay"))
+    return totals.join(tail, "local_day", "left").select("local_day", "rows", "late_rows", "p99_delay", "max_delay")

@@ -254,38 +254,22 @@ c AS (SELECT car_id, CAST(ts + INTERVAL 2 HOUR AS DATE) AS local_day, count(DIST
 SELECT car_id, local_day, seen_snapshots, day_snapshots, round(1 - seen_snapshots / day_snapshots, 6) AS in_use_share
 FROM c JOIN d USING (local_day)"""
 
-_SESSIONS = f"""
-snaps AS (SELECT ts, row_number() OVER (ORDER BY ts) AS idx FROM (SELECT DISTINCT ts FROM current_rows)),
-pres AS (SELECT DISTINCT car_id, latitude, longitude, ts FROM sightings),
-isl AS (SELECT p.*, idx - row_number() OVER (PARTITION BY car_id, latitude, longitude ORDER BY idx) AS island
-        FROM pres p JOIN snaps USING (ts)),
-sessions AS (SELECT car_id, latitude, longitude, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS snapshots
-             FROM isl GROUP BY car_id, latitude, longitude, island)"""
-
-_TRIPS = """
-nx AS (SELECT *, lead(start_ts) OVER w AS ns, lead(latitude) OVER w AS nlat, lead(longitude) OVER w AS nlon
-       FROM sessions WINDOW w AS (PARTITION BY car_id ORDER BY start_ts, latitude, longitude)),
-trips AS (SELECT car_id, end_ts AS depart_after, ns AS arrive_by,
-                 floor(latitude * 1000 + 0.5)::BIGINT * 10000000 + floor(longitude * 1000 + 0.5)::BIGINT * 10 AS origin_grid_key,
-                 floor(nlat * 1000 + 0.5)::BIGINT * 10000000 + floor(nlon * 1000 + 0.5)::BIGINT * 10 AS destination_grid_key
-          FROM nx WHERE ns > end_ts)"""
-
 PARKING_SESSIONS_SQL = f"""
-WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {_SESSIONS}
+WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {Q.SESSIONS}
 SELECT * FROM sessions"""
 
 CAR_TRIPS_SQL = f"""
-WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {_SESSIONS}, {_TRIPS}
+WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {Q.SESSIONS}, {Q.TRIPS}
 SELECT * FROM trips"""
 
 OD_MATRIX_SQL = f"""
-WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {_SESSIONS}, {_TRIPS}
+WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {Q.SESSIONS}, {Q.TRIPS}
 SELECT origin_grid_key, destination_grid_key, count(*) AS trips,
        round(avg((epoch_us(arrive_by) - epoch_us(depart_after)) / 6e7), 6) AS mean_minutes
 FROM trips GROUP BY 1, 2"""
 
 CELL_HOURLY_FLOW_SQL = f"""
-WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {_SESSIONS},
+WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {Q.SESSIONS},
 b AS (SELECT min(ts) AS f, max(ts) AS l FROM current_rows),
 e AS (
     SELECT floor(latitude * 1000 + 0.5)::BIGINT * 10000000 + floor(longitude * 1000 + 0.5)::BIGINT * 10 AS grid_key,
@@ -298,7 +282,7 @@ SELECT grid_key, hour_start, sum(a)::BIGINT AS arrivals, sum(d)::BIGINT AS depar
 FROM e GROUP BY 1, 2"""
 
 TRIP_DEMAND_BY_HOUR_SQL = f"""
-WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {_SESSIONS}, {_TRIPS},
+WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {Q.SESSIONS}, {Q.TRIPS},
 days AS (SELECT (dayofweek(d) + 1)::INT AS weekday, count(*) AS days
          FROM (SELECT DISTINCT CAST(ts + INTERVAL 2 HOUR AS DATE) AS d FROM current_rows) GROUP BY 1),
 t AS (SELECT (dayofweek(depart_after + INTERVAL 2 HOUR) + 1)::INT AS weekday, hour(depart_after + INTERVAL 2 HOUR)::INT AS hour,
@@ -308,7 +292,7 @@ SELECT weekday, hour, trips, days, round(trips / days, 6) AS trips_per_day FROM
 _CELL = "(floor(latitude * 1000 + 0.5)::BIGINT * 10000000 + floor(longitude * 1000 + 0.5)::BIGINT * 10)"
 
 CELL_DWELL_DISTRIBUTION_SQL = f"""
-WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {_SESSIONS},
+WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {Q.SESSIONS},
 stays AS (SELECT {_CELL} AS grid_key, hour(start_ts + INTERVAL 2 HOUR)::INT AS hour,
                  (epoch_us(end_ts) - epoch_us(start_ts)) / 6e7 AS minutes FROM sessions)
 SELECT grid_key, hour, count(*) AS sessions, round(avg(minutes), 6) AS mean_minutes,
@@ -318,7 +302,7 @@ SELECT grid_key, hour, count(*) AS sessions, round(avg(minutes), 6) AS mean_minu
 FROM stays GROUP BY 1, 2"""
 
 FLEET_REBALANCING_NEED_SQL = f"""
-WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {_SESSIONS}, {_TRIPS},
+WITH {Q.CURRENT_ROWS}, {Q.SIGHTINGS}, {Q.SESSIONS}, {Q.TRIPS},
 cars AS (SELECT {_CELL} AS grid_key, hour({Q.LOCAL})::INT AS hour, sum(coalesce(total_cars, 0)) AS cars FROM current_rows GROUP BY 1, 2),
 times AS (SELECT hour({Q.LOCAL})::INT AS hour, count(DISTINCT ts) AS snapshots, count(DISTINCT CAST({Q.LOCAL} AS DATE)) AS days
           FROM current_rows GROUP BY 1),

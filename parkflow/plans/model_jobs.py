@@ -19,14 +19,18 @@ from parkflow.functions import columns as C
 from parkflow.operators import bootstrap as B
 from parkflow.operators import effects as E
 from parkflow.operators import knn as N
+from parkflow.operators import neighbours as NB
 from parkflow.operators import snapshots as S
 from parkflow.operators import split as SP
 from parkflow.plans import sql_parts as Q
-from parkflow.session import materialize, round_doubles
+from parkflow.plans.ingest_jobs import ingest_feed_files
+from parkflow.session import materialize, read_or_none, round_doubles, scratch_path
 from parkflow.sources.tables import read_snapshots
 
 GROUP = ["period"]
 KS = [5, 7, 9]
+SPLIT_SCHEMA = "period string, row_id bigint, role string, y int, hour int, weekday int, grid_key bigint, grid_lat double, grid_lon double"
+MODEL_SCHEMA = "period string, factor string, level bigint, effect double, rows bigint"
 PERIOD_LABELS = {"day": "One Day", "week": "One Week", "full": "Full Sample"}
 
 
@@ -64,11 +68,16 @@ def stratified_split(spark: SparkSession, source_dir: str, period: str = "full",
     return SP.stratified_split(rows, "y", "row_id", Decimal("0.1"), seed, GROUP).select("row_id", "y", "bin", "is_test")
 
 
+SPLIT_COLUMNS = ["period", "row_id", "role", "y", "hour", "weekday", "grid_key"]
+
+
 def period_splits(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
-    out = build_splits(spark, source_dir).select("period", "row_id", "role", "y", "hour", "weekday", "grid_key")
+    """Train and test rows of each period. With ``output`` they are stored there, for the ``split`` of the model jobs."""
+    out = build_splits(spark, source_dir)
     if output:
-        out.write.mode("overwrite").partitionBy("period").parquet(output)
-    return out
+        out.select(*SPLIT_COLUMNS, "grid_lat", "grid_lon").write.mode("overwrite").partitionBy("period").parquet(output)
+        out = spark.read.schema(SPLIT_SCHEMA).parquet(output)
+    return out.select(*SPLIT_COLUMNS)
 
 
 class Models:
@@ -95,14 +104,20 @@ class Models:
         return N.attach_predictions(test.select(*GROUP, "row_id", "y", "hour", "grid_key", "grid_lat", "grid_lon"), preds, GROUP, ks)
 
 
-def _models(spark: SparkSession, source_dir: str, only: str | None = None) -> Models:
-    """Models of all periods, or of one, for which only its days are read."""
+def _models(spark: SparkSession, source_dir: str, only: str | None = None, split: str | None = None) -> Models:
+    """Models of all periods, or of one, for which only its days are read.
+
+    ``split`` is a folder to which :func:`period_splits` stored its rows; with it nothing is split again.
+    """
+    if split:
+        stored = spark.read.schema(SPLIT_SCHEMA).parquet(split)
+        return Models(stored.where(F.col("period") == only) if only else stored)
     periods = {only: SP.DEFAULT_PERIODS[only]} if only else None
     return Models(materialize(build_splits(spark, source_dir, periods)))
 
 
-def training_mean(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
-    m = _models(spark, source_dir)
+def training_mean(spark: SparkSession, source_dir: str, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    m = _models(spark, source_dir, split=split)
     counts = m.splits.groupBy("period").agg(
         F.count_if(F.col("role") == "train").alias("train_rows"), F.count_if(F.col("role") == "test").alias("test_rows")
     )
@@ -110,38 +125,38 @@ def training_mean(spark: SparkSession, source_dir: str, decimals: int | None = 6
     return round_doubles(out, decimals)
 
 
-def residual_effects(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
-    m = _models(spark, source_dir)
+def residual_effects(spark: SparkSession, source_dir: str, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    m = _models(spark, source_dir, split=split)
     table = E.effect_table(m.model, GROUP, E.FACTORS)
     table = table.where((F.col("factor") != "weekday") | (F.col("period") != "day"))
     return round_doubles(table, decimals)
 
 
-def baseline_model(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
-    return round_doubles(_models(spark, source_dir).scores([]), decimals)
+def baseline_model(spark: SparkSession, source_dir: str, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    return round_doubles(_models(spark, source_dir, split=split).scores([]), decimals)
 
 
-def hour_model(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
-    return round_doubles(_models(spark, source_dir).scores(["hour"]).select("period", "rmse"), decimals)
+def hour_model(spark: SparkSession, source_dir: str, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    return round_doubles(_models(spark, source_dir, split=split).scores(["hour"]).select("period", "rmse"), decimals)
 
 
-def hour_grid_model(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
-    return round_doubles(_models(spark, source_dir).scores(["hour", "grid_key"]).select("period", "rmse"), decimals)
+def hour_grid_model(spark: SparkSession, source_dir: str, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    return round_doubles(_models(spark, source_dir, split=split).scores(["hour", "grid_key"]).select("period", "rmse"), decimals)
 
 
-def hour_grid_weekday_model(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
-    out = _models(spark, source_dir).scores(E.FACTORS).where(F.col("period").isin("week", "full"))
+def hour_grid_weekday_model(spark: SparkSession, source_dir: str, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    out = _models(spark, source_dir, split=split).scores(E.FACTORS).where(F.col("period").isin("week", "full"))
     return round_doubles(out.select("period", "rmse"), decimals)
 
 
-def effects_prediction_map(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
-    m = _models(spark, source_dir, "day")
+def effects_prediction_map(spark: SparkSession, source_dir: str, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    m = _models(spark, source_dir, "day", split=split)
     pred = E.predict(m.test.where(F.col("period") == "day"), m.model, GROUP, ["hour", "grid_key"])
     return round_doubles(pred.select("row_id", "grid_lon", "grid_lat", "y", "prediction"), decimals)
 
 
-def availability_forecast_grid(spark: SparkSession, source_dir: str, output: str | None = None, decimals: int | None = 6) -> DataFrame:
-    m = _models(spark, source_dir)
+def availability_forecast_grid(spark: SparkSession, source_dir: str, output: str | None = None, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    m = _models(spark, source_dir, split=split)
     full = {name: t.where(F.col("period") == "full") for name, t in m.model.items()}
     out = E.forecast_grid(full, GROUP).select("grid_key", "weekday", "hour", "prediction")
     if output:
@@ -149,26 +164,46 @@ def availability_forecast_grid(spark: SparkSession, source_dir: str, output: str
     return round_doubles(out, decimals)
 
 
-def knn_predict(spark: SparkSession, source_dir: str, period: str = "day", k: int = 5, decimals: int | None = 6) -> DataFrame:
-    pred = _models(spark, source_dir, period).knn([k], [period])
+def knn_predict(spark: SparkSession, source_dir: str, period: str = "day", k: int = 5, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    pred = _models(spark, source_dir, period, split=split).knn([k], [period])
     return round_doubles(pred.select("row_id", "k", "y", "prediction"), decimals)
 
 
-def knn_rmse_by_period(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
-    pred = _models(spark, source_dir).knn(KS)
+def knn_rmse_by_period(spark: SparkSession, source_dir: str, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    pred = _models(spark, source_dir, split=split).knn(KS)
     return round_doubles(E.rmse(pred, ["period", "k"]), decimals)
 
 
-def knn_rmse(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
-    pred = _models(spark, source_dir, "day").knn(KS, ["day"])
+def knn_rmse(spark: SparkSession, source_dir: str, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    pred = _models(spark, source_dir, "day", split=split).knn(KS, ["day"])
     return round_doubles(E.rmse(pred, ["k"]), decimals)
 
 
-def knn_prediction_map(spark: SparkSession, source_dir: str, k: int = 5, decimals: int | None = 6) -> DataFrame:
-    pred = _models(spark, source_dir, "day").knn([k], ["day"])
+def knn_prediction_map(spark: SparkSession, source_dir: str, k: int = 5, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    pred = _models(spark, source_dir, "day", split=split).knn([k], ["day"])
     return round_doubles(pred.select("row_id", "grid_lon", "grid_lat", "y", "prediction"), decimals)
 
 
+NEIGHBOUR_FEATURES = ("hour", "lat_index", "lon_index")
+
+
+def knn_scaled_features(
+    spark: SparkSession, source_dir: str, features: tuple[str, ...] = NEIGHBOUR_FEATURES, decimals: int | None = 6, split: str | None = None
+) -> DataFrame:
+    """Held-out error of kNN with each feature divided by its interquartile range, next to the unscaled distance.
+
+    ``features`` may name hour, weekday, grid_key and the cell's lat_index and lon_index.
+    """
+    m = _models(spark, source_dir, "day", split=split)
+    cells = {name: F.round(F.col(degrees) * C.GRID_SCALE).cast("bigint") for name, degrees in (("lat_index", "grid_lat"), ("lon_index", "grid_lon"))}
+    train, test = (rows.withColumns(cells).select("y", *features) for rows in (m.train, m.test))
+    found = NB.predict_by_neighbours(test, train, NB.quartile_ranges(train, list(features)), KS)
+    errors = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col(f"pred_{k}").alias("prediction")) for k in KS)))
+    scaled = E.rmse(found.select("y", errors.alias("p")).select("y", "p.*"), ["k"]).withColumn("distance", F.lit("scaled"))
+    unscaled = E.rmse(m.knn(KS, ["day"]), ["k"]).withColumn("distance", F.lit("unscaled"))
+    return round_doubles(unscaled.unionByName(scaled).select("distance", "k", "rmse", "test_rows"), decimals)
+
+
 def tuning_curve(train: DataFrame, ks: list[int] = KS, replicates: int = 25, seed: int = 1) -> DataFrame:
     """Bootstrap kNN error per k: mean and sample sd over replicates of RMSE, R^2 and MAE.
 
@@ -203,8 +238,8 @@ def tuning_curve(train: DataFrame, ks: list[int] = KS, replicates: int = 25, see
     )
 
 
-def knn_tuning_curve(spark: SparkSession, source_dir: str, replicates: int = 25, seed: int = 1, decimals: int | None = 6) -> DataFrame:
-    m = _models(spark, source_dir, "day")
+def knn_tuning_curve(spark: SparkSession, source_dir: str, replicates: int = 25, seed: int = 1, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    m = _models(spark, source_dir, "day", split=split)
     return round_doubles(tuning_curve(m.train.where(F.col("period") == "day"), KS, replicates, seed), decimals)
 
 
@@ -215,8 +250,8 @@ def best_k(curve: DataFrame) -> DataFrame:
     )
 
 
-def knn_best_k(spark: SparkSession, source_dir: str, decimals: int | None = 6) -> DataFrame:
-    m = _models(spark, source_dir, "day")
+def knn_best_k(spark: SparkSession, source_dir: str, decimals: int | None = 6, split: str | None = None) -> DataFrame:
+    m = _models(spark, source_dir, "day", split=split)
     return round_doubles(best_k(tuning_curve(m.train.where(F.col("period") == "day"))), decimals)
 
 
@@ -228,24 +263,18 @@ def model_comparison(
     k: int = 5,
     output: str | None = None,
     decimals: int | None = 6,
+    split: str | None = None,
 ) -> DataFrame:
     """The modelling job end to end: the twelve labelled scores in a fixed order.
 
-    The split is checkpointed once and every model reads it.
+    The split is made once, or read from ``split`` (see :func:`period_splits`), and one pass over its test rows
+    scores all effect models.
     """
-    splits = materialize(build_splits(spark, source_dir, periods, seed))
-    m = Models(splits)
-    parts = [
-        m.scores([]).withColumn("model", F.lit(0)),
-        m.scores(["hour"]).withColumn("model", F.lit(1)),
-        m.scores(["hour", "grid_key"]).withColumn("model", F.lit(2)),
-        m.scores(E.FACTORS).where(F.col("period") != "day").withColumn("model", F.lit(3)),
-    ]
-    scores = parts[0]
-    for p in parts[1:]:
-        scores = scores.unionByName(p)
+    m = _models(spark, source_dir, split=split) if split else Models(materialize(build_splits(spark, source_dir, periods, seed)))
+    errors = E.nested_errors(m.test, m.model, GROUP, GROUP)
+    scores = errors.select("period", F.posexplode("rmse").alias("model", "rmse"))
     knn = E.rmse(m.knn([k], ["day"]), ["period"]).withColumn("model", F.lit(4))
-    scores = scores.unionByName(knn).select("period", "model", "rmse")
+    scores = scores.unionByName(knn.select("period", "model", "rmse"))
     labels = spark.createDataFrame(
         [
             (1, "day", 0, "One Day Baseline (mean)"),
@@ -269,6 +298,45 @@ def model_comparison(
     return round_doubles(out, decimals)
 
 
+def forecast_model(spark: SparkSession, source_dir: str, store: str) -> dict[str, DataFrame]:
+    """The effects model of the whole history, kept in the folder ``store``.
+
+    The first run stores the split of the history, fits the model on it and stores that, too. Later runs read the model, and
+    one whose predecessor broke off goes on from the stored split. A folder without rows counts as not written.
+    """
+    split, model = f"{store.rstrip('/')}/split", f"{store.rstrip('/')}/model"
+    stored = read_or_none(spark, model, MODEL_SCHEMA)
+    if stored is None or stored.isEmpty():
+        rows = read_or_none(spark, split, SPLIT_SCHEMA)
+        if rows is None or rows.isEmpty():
+            period_splits(spark, source_dir, output=split)
+        fitted = _models(spark, source_dir, "full", split=split).model
+        E.model_table(fitted, GROUP).write.mode("overwrite").parquet(model)
+        stored = spark.read.schema(MODEL_SCHEMA).parquet(model)
+    return E.model_from_table(stored, GROUP)
+
+
+def forecast_errors(new_rows: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
+    """Per local day of new snapshot rows, how far the stored model's predictions were off.
+
+    Rows without total_cars are left out. An hour, cell or weekday that the history lacks has no effect.
+    """
+    rows = S.with_grid(S.with_local_time(new_rows.where(F.col("total_cars").isNotNull())))
+    rows = rows.select(F.lit("full").alias("period"), F.to_date("local_ts").alias("local_day"), "hour", "weekday", "grid_key", F.col("total_cars").alias("y"))
+    found = E.nested_errors(rows, model, GROUP, ["local_day"])
+    return found.select("local_day", "rows", "unseen_rows", F.element_at("rmse", -1).alias("rmse"), F.element_at("rmse", 1).alias("baseline_rmse"), "bias")
+
+
+def new_feed_forecast_error(spark: SparkSession, source_dir: str, store: str | None = None, decimals: int | None = 6) -> DataFrame:
+    """How well the model of the stored history forecast the newly delivered feed files, per local day.
+
+    ``store`` keeps the split and the model between runs (see :func:`forecast_model`); without it they are
+    made anew in the shared scratch folder.
+    """
+    model = forecast_model(spark, source_dir, store or scratch_path(spark, "forecast-model"))
+    return round_doubles(forecast_errors(ingest_feed_files(spark, source_dir), model), decimals)
+
+
 _PERIOD_ROWS = f"""
 {Q.CURRENT_ROWS},
 base AS (
@@ -401,3 +469,24 @@ WITH {_PERIOD_ROWS}, {_KNN}
 SELECT p.row_id, (floor(c.longitude * 1000 + 0.5) / 1000)::DOUBLE AS grid_lon,
        (floor(c.latitude * 1000 + 0.5) / 1000)::DOUBLE AS grid_lat, p.y, round(prediction, 6) AS prediction
 FROM preds p JOIN current_rows c USING (row_id) WHERE p.period = 'day' AND k = 5"""
+
+# Quartile ranges of whole numbers are multiples of a quarter, so distances are compared as integers.
+KNN_SCALED_FEATURES_SQL = f"""
+WITH {_PERIOD_ROWS}, {_KNN},
+cells AS (SELECT 'train' AS role, * FROM train WHERE period = 'day' UNION ALL SELECT 'test', * FROM test WHERE period = 'day'),
+placed AS (SELECT role, row_id, y, hour, floor(c.latitude * 1000 + 0.5)::BIGINT AS lat, floor(c.longitude * 1000 + 0.5)::BIGINT AS lon
+           FROM cells JOIN current_rows c USING (row_id)),
+near AS (SELECT * FROM placed WHERE role = 'train'),
+scale AS (SELECT coalesce(nullif((4 * (quantile_cont(hour, 0.75) - quantile_cont(hour, 0.25)))::HUGEINT, 0), 4) AS rh,
+                 coalesce(nullif((4 * (quantile_cont(lat, 0.75) - quantile_cont(lat, 0.25)))::HUGEINT, 0), 4) AS ra,
+                 coalesce(nullif((4 * (quantile_cont(lon, 0.75) - quantile_cont(lon, 0.25)))::HUGEINT, 0), 4) AS ro FROM near),
+spots AS (SELECT hour, lat, lon, count(*) AS n, sum(y) AS s FROM near GROUP BY 1, 2, 3),
+asked AS (SELECT DISTINCT hour AS qh, lat AS qa, lon AS qo FROM placed WHERE role = 'test'),
+far AS (SELECT qh, qa, qo, (hour - qh)::HUGEINT * (hour - qh) * ra * ra * ro * ro + (lat - qa)::HUGEINT * (lat - qa) * rh * rh * ro * ro
+               + (lon - qo)::HUGEINT * (lon - qo) * rh * rh * ra * ra AS d2, sum(n) AS n, sum(s) AS s
+        FROM asked, spots, scale GROUP BY 1, 2, 3, 4),
+running AS (SELECT *, sum(n) OVER w AS cn, sum(s) OVER w AS cs FROM far WINDOW w AS (PARTITION BY qh, qa, qo ORDER BY d2)),
+found AS (SELECT qh, qa, qo, k, coalesce(arg_min(cs / cn, d2) FILTER (WHERE cn >= k), sum(s) / sum(n)) AS p FROM running, kk GROUP BY 1, 2, 3, 4)
+SELECT 'scaled' AS distance, k, round(sqrt(avg((y - p) ^ 2)), 6) AS rmse, count(*) AS test_rows
+FROM placed JOIN found ON hour = qh AND lat = qa AND lon = qo WHERE role = 'test' GROUP BY k
+UNION ALL SELECT 'unscaled', k, round(sqrt(avg((y - prediction) ^ 2)), 6), count(*) FROM preds WHERE period = 'day' GROUP BY k"""
