@@ -30,7 +30,7 @@ from parkflow.session import materialize, scratch_path
 
 SHINGLE = 5
 BAND = 16  # sizes of a band differ by less than this factor
-FINENESS = 64  # segments for each shingle of a band's largest sets; few segments then hold several shingles
+FINENESS = 1 << 16  # segments for each shingle of a band's largest sets; in coarse ones shingles crowd, and what crowded segments differ in is not counted
 # Signatures are most of what is shuffled. Two leading zero bytes shrink them, and what then coincides by chance is verified away.
 UNUSED_BITS = np.uint64(16)
 COST_BITS = 18  # counts of signatures are kept in so many cells, whatever the input's size
