@@ -33,7 +33,7 @@ BAND = 16  # sizes of a band differ by less than this factor
 FINENESS = 1 << 16  # segments for each shingle of a band's largest sets; in coarse ones shingles crowd, and what crowded segments differ in is not counted
 # Signatures are most of what is shuffled. Two leading zero bytes shrink them, and what then coincides by chance is verified away.
 UNUSED_BITS = np.uint64(16)
-COST_BITS = 18  # counts of signatures are kept in so many cells, whatever the input's size
+COST_BITS = 21  # counts of signatures are kept in so many cells, whatever the input's size
 MARK_BITS = 25  # as are marks of the texts to fetch: at most 4 MB; when crowded they let more texts through, which a join drops
 
 
@@ -270,7 +270,7 @@ def link_similar(docs: DataFrame, percent: int = 75, shingle: int = SHINGLE, id_
         for batch in batches:
             for _, _, data, bounds in textops.chunks(batch.column(0)):
                 signatures = segment_signatures(*shingle_sets(data, bounds, shingle), percent)[0]
-                total += np.bincount(signature_cells(signatures), minlength=len(total))
+                np.add.at(total, signature_cells(signatures), 1)
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total[cells])], ["cell", "n"])
 
