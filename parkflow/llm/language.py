@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.llm import textops
-from parkflow.llm.workers import map_batches
+from parkflow.llm.workers import free_names, map_batches
 
 UNKNOWN = "und"
 GRAM = 4
@@ -122,11 +122,15 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text_column: st
 
     The score is the corrected share of the text's n-grams that the language contains. A
     text that is null or has no letter gets ``und`` and 0, as do all texts if nothing was
-    learned. Equal shares go to the first language by name.
+    learned. Equal shares go to the first language by name. Repeated rows are judged alike, an empty table gives no rows,
+    and a text of many megabytes is judged whole by one task. All columns of ``docs`` are kept as they are; if one is
+    called lang_pred or score, the new column gets an underscore in front.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     names = [f.name for f in docs.schema.fields]
-    plain = docs.withColumn("_letters", has_letter(F.col(f"`{text_column}`"))).withColumn("_text", F.col(f"`{text_column}`"))
+    added = free_names(docs, "lang_pred", "score")
+    letters, text_copy = free_names(docs, "letters", "judged_text")
+    plain = docs.withColumn(letters, has_letter(F.col(f"`{text_column}`"))).withColumn(text_copy, F.col(f"`{text_column}`"))
 
     def judge(batches):
         model = shared.value
@@ -148,9 +152,9 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text_column: st
             language = np.where(known, np.array(model.languages or [UNKNOWN], object)[best], UNKNOWN)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-2], pa.array(language, pa.string()), pa.array(np.where(known, score, 0.0))],
-                [*batch.schema.names[:-2], "lang_pred", "score"],
+                [*batch.schema.names[:-2], *added],
             )
 
     fields = docs.select(*(f"`{n}`" for n in names)).schema
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + ["lang_pred string", "score double"])
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + [f"`{added[0]}` string", f"`{added[1]}` double"])
     return map_batches(plain, judge, schema)

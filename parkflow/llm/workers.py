@@ -37,3 +37,15 @@ def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
 def read_file(path: str) -> bytes:
     """A small model file, read on the driver so that tasks carry its content."""
     return Path(path).read_bytes()
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The given names for new columns, each with as many underscores in front as it takes to clash with no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        taken.add(name.lower())
+        free.append(name)
+    return free
