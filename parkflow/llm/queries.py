@@ -48,7 +48,10 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     """What each document keeps when strings of 400 bytes that occur more than once are removed."""
     cut = suffixes.drop_repeated_strings(_table(spark, folder, "documents"), length=400)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))  # a cut may fall inside a character
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), text.alias("text")
+    )
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ from parkflow.llm.workers import map_batches
 from parkflow.session import materialize
 
 LAST_ID = (1 << 63) - 1  # stands for a null id: after all others
-_PLACE_BITS = np.uint64(28)  # a chunk holds fewer symbols than 2^28
+_PLACE_BITS = np.uint64(31)  # no text has more bytes than that
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ def cut_phrases(values: np.ndarray, firsts: np.ndarray, window: int) -> tuple[Ph
     begin = np.arange(len(values) - part + 1)
     hashes = textops.stretch(sums, begin, begin + part)
     ranked = (hashes >> _PLACE_BITS << _PLACE_BITS) | begin.astype(np.uint64)
-    place = (textops.sliding_min(ranked, window - part + 1)[at] & np.uint64((1 << 28) - 1)).astype(np.int64)
+    place = (textops.sliding_min(ranked, window - part + 1)[at] & np.uint64((1 << 31) - 1)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (at[1:] != at[:-1] + 1)]))
     last = np.append(first[1:], len(at)) - 1
     blocks = textops.stretch(sums, at[first], at[last] + window)
