@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkflow.llm import jaccard, language, lines, packing, substrings
-from parkflow.llm.workers import read_file
+from parkflow.llm.workers import free_names, read_file
 from parkflow.session import scratch_path
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -29,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A text is rejected if it has no letters, or if under half of its n-grams occur in any language.
     """
     judged = language.identify_language(docs, language.fit_filters(docs))
-    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    language_column, score = judged.columns[len(docs.columns) :]
+    known = (F.col(f"`{language_column}`") != language.UNKNOWN) & (F.col(f"`{score}`") >= MIN_LANGUAGE_SCORE)
     return judged.where(known).select(*(f"`{c}`" for c in docs.columns))
 
 
@@ -44,23 +45,24 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Documents without words resemble nothing and all stay. Ids may be null or repeated.
     """
     linked = jaccard.link_similar(docs)
-    first = F.min(F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.col("node").alias("hash"))).alias("first")
-    kept = linked.where("n_shingles > 0").groupBy("root").agg(first).select("first.id", "first.hash", F.lit(True).alias("_kept"))
+    last = F.lit((1 << 63) - 1)
+    first = F.min(F.struct(F.coalesce("doc_id", last).alias("id"), F.col("node").alias("hash"))).alias("first")
+    kept = linked.where("n_shingles > 0").groupBy("root").agg(first).select("first.id", "first.hash", F.lit(True).alias("kept"))
     text = F.coalesce("text", F.lit(""))
-    marked = docs.withColumn("_id", F.coalesce("doc_id", F.lit((1 << 63) - 1))).withColumn("_hash", F.xxhash64(text))
-    marked = marked.join(kept.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), "_kept"), ["_id", "_hash"], "left")
     wordless = ~text.rlike(r"[^ \t-\r]")
+    # The row travels as one column, so that its names clash with none of those here.
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    marked = docs.select(F.coalesce("doc_id", last).alias("id"), F.xxhash64(text).alias("hash"), wordless.alias("wordless"), row).join(kept, ["id", "hash"], "left")
     # Rows alike in id and text are copies too; rows without words get a number each, so that all stay.
-    alone = F.when(wordless, F.monotonically_increasing_id())
-    stay = marked.where(F.coalesce("_kept", F.lit(False)) | wordless).withColumn("_alone", alone)
-    return stay.dropDuplicates(["_id", "_hash", "_alone"]).select(*(f"`{c}`" for c in docs.columns))
+    stay = marked.where(F.coalesce("kept", F.lit(False)) | F.col("wordless")).withColumn("alone", F.when(F.col("wordless"), F.monotonically_increasing_id()))
+    return stay.dropDuplicates(["id", "hash", "alone"]).select(*(F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 50 words that a document with a smaller id has."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     cut = substrings.drop_repeated_passages(docs, layout=True, carry=others)
-    return _with_text(cut.withColumnRenamed("kept", "text"), docs.columns)
+    return _with_text(cut.toDF("doc_id", *free_names(docs, "n_words", "n_removed"), "text", *others), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
