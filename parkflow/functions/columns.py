@@ -95,6 +95,12 @@ def local_days_predicate(
     return (c >= ntz_literal(start)) & (c < ntz_literal(end))
 
 
+def local_instants_predicate(start: _dt.datetime, end: _dt.datetime, ts: Column | str = "ts", offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
+    """Rows from one local instant to another, both included, as a range on raw UTC ts that reaches the Parquet reader."""
+    shift = _dt.timedelta(hours=offset_hours)
+    return _col(ts).between(ntz_literal(start - shift), ntz_literal(end - shift))
+
+
 def cell_index(coordinate: Column | str, scale: int = GRID_SCALE) -> Column:
     """Index of the grid cell: the coordinate rounded half up to 1/scale degrees.
 

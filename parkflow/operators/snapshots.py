@@ -15,12 +15,6 @@ from parkflow.functions import columns as C
 SNAPSHOT_KEY = ["ts", "latitude", "longitude"]
 
 
-def with_null_key_flag(raw: DataFrame) -> DataFrame:
-    return raw.withColumn(
-        "null_key", F.col("ts").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull()
-    )
-
-
 def null_key_rows(raw: DataFrame) -> DataFrame:
     """Rows that cannot be placed in a snapshot (null ts, latitude or longitude): the quarantine."""
     return raw.where(F.col("ts").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull())
@@ -38,13 +32,6 @@ def current_rows(raw: DataFrame) -> DataFrame:
     return keyed.withColumn("_version", F.row_number().over(order)).where(F.col("_version") == 1).drop("_version")
 
 
-def superseded_rows(raw: DataFrame) -> DataFrame:
-    """Keyed rows that a later delivery of the same key replaces."""
-    keyed = raw.where(F.col("ts").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    order = Window.partitionBy(*SNAPSHOT_KEY).orderBy(F.col("ingested_at").desc(), F.col("row_id").desc())
-    return keyed.withColumn("_version", F.row_number().over(order)).where(F.col("_version") > 1).drop("_version")
-
-
 def with_local_time(df: DataFrame, offset_hours: int = C.LOCAL_OFFSET_HOURS) -> DataFrame:
     """local_ts, hour, minute and weekday (Sunday = 1) of ts."""
     return df.withColumn("local_ts", C.local_time("ts", offset_hours)).withColumns(

@@ -207,27 +207,32 @@ def knn_scaled_features(
 def tuning_curve(train: DataFrame, ks: list[int] = KS, replicates: int = 25, seed: int = 1) -> DataFrame:
     """Bootstrap kNN error per k: mean and sample sd over replicates of RMSE, R^2 and MAE.
 
-    Each replicate predicts its hold-out rows (weight 0) from its drawn rows, where
-    a row drawn m times counts m times. All replicates run in one search keyed by
-    ``replicate``.
+    Each replicate predicts its hold-out rows from its drawn rows, where a row drawn m times counts m times. Rows
+    are summed per (hour, cell, y) first, so the work grows with these, not with rows times replicates. All
+    replicates run in one search keyed by ``replicate``.
     """
-    weighted = B.replicate_weights(train.select("row_id", "y", "hour", "grid_key"), replicates, seed)
+    groups = materialize(train.groupBy("hour", "grid_key", "y").agg(F.count(F.lit(1)).alias("n")))
+    drawn = materialize(B.group_draws(groups, replicates, seed).drop("n"))
     rep = ["replicate"]
-    points = N.feature_points(weighted.where(F.col("draws") > 0), rep, weight="draws")
-    held = weighted.where(F.col("draws") == 0)
+    points = N.feature_points(drawn.where("draws > 0"), rep, weight="draws")
+    held = drawn.where("held > 0")
     queries = held.select(*rep, F.col("hour").alias("q_hour"), F.col("grid_key").alias("q_key")).distinct()
     preds = N.knn_predict_points(queries, points, rep, ks)
-    scored = N.attach_predictions(held.select(*rep, "row_id", "y", "hour", "grid_key"), preds, rep, ks)
-    y = F.col("y").cast("double")
-    p = F.col("prediction")
-    per = scored.where(p.isNotNull()).groupBy("k", "replicate").agg(
-        F.sqrt(F.avg((y - p) * (y - p))).alias("rmse"),
-        F.avg(F.abs(y - p)).alias("mae"),
-        F.covar_pop(y, p).alias("_c"),
-        F.var_pop(y).alias("_vy"),
-        F.var_pop(p).alias("_vp"),
+    scored = N.attach_predictions(held.select(*rep, "held", "y", "hour", "grid_key"), preds, rep, ks).where("prediction is not null")
+    y, p, w = F.col("y").cast("double"), F.col("prediction"), F.col("held")
+    sums = {"w": w, "e2": w * (y - p) * (y - p), "e1": w * F.abs(y - p), "y": w * y, "p": w * p, "yy": w * y * y, "pp": w * p * p, "yp": w * y * p}
+    per = scored.groupBy("k", "replicate").agg(*(F.sum(c).alias(f"_{name}") for name, c in sums.items()))
+
+    def spread(a: str, b: str) -> F.Column:
+        return F.col(f"_{a}{b}") / F.col("_w") - F.col(f"_{a}") * F.col(f"_{b}") / (F.col("_w") * F.col("_w"))
+
+    per = per.select(
+        "k",
+        "replicate",
+        F.sqrt(F.col("_e2") / F.col("_w")).alias("rmse"),
+        (F.col("_e1") / F.col("_w")).alias("mae"),
+        F.try_divide(spread("y", "p") * spread("y", "p"), spread("y", "y") * spread("p", "p")).alias("rsquared"),
     )
-    per = per.withColumn("rsquared", F.try_divide(F.col("_c") * F.col("_c"), F.col("_vy") * F.col("_vp")))
     return per.groupBy("k").agg(
         F.avg("rmse").alias("rmse_mean"),
         F.stddev_samp("rmse").alias("rmse_sd"),

@@ -33,11 +33,6 @@ def data_root():
     return root
 
 
-@pytest.fixture(scope="session")
-def sf001(data_root):
-    return os.path.join(data_root, "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
