@@ -19,23 +19,12 @@ def small(data_root):
 
 
 def test_approx_distinct_cars_close_to_exact(spark, small):
-    approx = A.approx_distinct_cars_by_cell(spark, small)
-    keys = [c for c in approx.columns if c != "approx_cars"]
-    seen = A.car_sightings(spark, small)
-    exact_sql = (
-        "floor(latitude * 1000 + 0.5) * 10000000 + floor(longitude * 1000 + 0.5) * 10"
-    )
-    exact = (
-        seen.withColumn("grid_key", F.expr(exact_sql).cast("bigint"))
-        .withColumn("local_day", F.to_date(F.col("ts") + F.expr("INTERVAL 2 HOURS")))
-    )
-    if not set(keys) <= set(exact.columns):
-        pytest.skip("cell keys are not derivable from sightings here")
-    exact = exact.groupBy(*keys).agg(F.count_distinct("car_id").alias("exact"))
-    joined = approx.join(exact, keys, "full_outer").collect()
-    assert joined
-    close = sum(1 for r in joined if r.approx_cars is not None and r.exact is not None and abs(r.approx_cars - r.exact) <= max(1, 0.05 * r.exact))
-    assert close / len(joined) > 0.95
+    cell = "floor(latitude * 1000 + 0.5) * 10000000 + floor(longitude * 1000 + 0.5) * 10"
+    seen = A.car_sightings(spark, small).selectExpr(f"cast({cell} as bigint) as grid_key", "to_date(ts + INTERVAL 2 HOURS) as local_day", "car_id")
+    exact = {(r.grid_key, r.local_day): r.n for r in seen.groupBy("grid_key", "local_day").agg(F.count_distinct("car_id").alias("n")).collect()}
+    approx = {(r.grid_key, r.local_day): r.approx_cars for r in A.approx_distinct_cars_by_cell(spark, small).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[key] - n) <= (1 if n <= 20 else 0.05 * n) for key, n in exact.items())
 
 
 def test_best_k_is_lowest_of_curve(spark, small):
@@ -68,5 +57,7 @@ def test_spline_band_and_grid(spark, small):
         assert r.se >= 0
         assert r.lower <= r.fit <= r.upper
     loess = {r.point: r.fit for r in ST.trend_loess(spark, small).collect()}
-    spread = max(loess.values()) - min(loess.values()) + 1.0
-    assert max(abs(r.fit - loess[r.point]) for r in rows) < 3 * spread
+    # Both follow the same trend: they differ by far less than the series varies around its mean.
+    series = A.availability_series(spark, small).agg(F.stddev("cars_available")).first()[0]
+    inner = [r for r in rows if 5 <= r.point <= 76]
+    assert math.sqrt(sum((r.fit - loess[r.point]) ** 2 for r in inner) / len(inner)) < 0.5 * series
