@@ -108,6 +108,41 @@ def parking_sessions(current: DataFrame) -> DataFrame:
     ).drop("_island")
 
 
+def day_runs(current: DataFrame, offset_hours: int = C.LOCAL_OFFSET_HOURS) -> DataFrame:
+    """Parking sessions cut at midnight: what one local day tells about them, whatever the other days hold.
+
+    ``opens`` and ``closes`` say whether a run begins with the day's first snapshot or ends with its last, so that it may
+    belong to a session of the day before or after; :func:`joined_sessions` puts them together.
+    """
+    day = C.local_day("ts", offset_hours).alias("local_day")
+    presence = sightings(current.select("ts", "latitude", "longitude", "cars_list")).select("car_id", "latitude", "longitude", "ts").distinct()
+    in_day = Window.partitionBy("local_day")
+    times = current.select(day, "ts").distinct().withColumns(
+        {"_at": F.row_number().over(in_day.orderBy("ts")), "_last": F.count(F.lit(1)).over(in_day)}
+    )
+    run = Window.partitionBy("car_id", "latitude", "longitude", "local_day").orderBy("_at")
+    islands = presence.join(times, "ts").withColumn("_island", F.col("_at") - F.row_number().over(run))
+    return islands.groupBy("car_id", "latitude", "longitude", "local_day", "_island").agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("snapshots"),
+        (F.min("_at") == 1).alias("opens"),
+        F.bool_or(F.col("_at") == F.col("_last")).alias("closes"),
+    ).drop("_island")
+
+
+def joined_sessions(runs: DataFrame, days: DataFrame) -> DataFrame:
+    """The parking sessions of which ``runs`` are the daily parts; ``days`` lists every local day with snapshots."""
+    numbered = days.select("local_day", F.row_number().over(Window.orderBy("local_day")).alias("_day"))  # one row per day
+    order = Window.partitionBy("car_id", "latitude", "longitude").orderBy("start_ts")
+    goes_on = F.col("opens") & F.lag("closes").over(order) & (F.lag("_day").over(order) == F.col("_day") - 1)
+    parts = runs.join(F.broadcast(numbered), "local_day").withColumn("_new", F.when(goes_on, 0).otherwise(1))
+    parts = parts.withColumn("_session", F.sum("_new").over(order))
+    return parts.groupBy("car_id", "latitude", "longitude", "_session").agg(
+        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("snapshots").alias("snapshots")
+    ).drop("_session")
+
+
 def trips(sessions: DataFrame) -> DataFrame:
     """A trip joins each session to the car's next one when the next starts after this one ends."""
     order = Window.partitionBy("car_id").orderBy("start_ts", "latitude", "longitude")
