@@ -118,6 +118,12 @@ def grid_key(lat_index: Column | str, lon_index: Column | str) -> Column:
     return (_col(lat_index) * F.lit(10_000_000) + _col(lon_index) * F.lit(10)).cast("bigint")
 
 
+def key_indexes(key: Column | str = "grid_key") -> tuple[Column, Column]:
+    """The latitude and longitude indexes of which :func:`grid_key` made a key."""
+    lat = F.floor((_col(key) + F.lit(5_000_000)) / F.lit(10_000_000)).cast("bigint")
+    return lat, ((_col(key) - lat * F.lit(10_000_000)) / F.lit(10)).cast("bigint")
+
+
 def grid_columns(latitude: str = "latitude", longitude: str = "longitude") -> dict[str, Column]:
     """grid_lat, grid_lon and grid_key for a row's coordinates."""
     lat_i = cell_index(latitude)
