@@ -31,3 +31,7 @@ def finds_current_rows(df):
 
 def test_sessions_find_the_current_rows_once(spark, odd):
     assert finds_current_rows(feed_jobs.parking_sessions(spark, odd)) == 1
+
+
+def test_rebalancing_finds_the_current_rows_for_trips_and_for_cars(spark, odd):
+    assert finds_current_rows(feed_jobs.fleet_rebalancing_need(spark, odd)) == 2
