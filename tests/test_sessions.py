@@ -37,5 +37,9 @@ def test_flows_find_the_current_rows_once(spark, odd):
     assert finds_current_rows(feed_jobs.cell_hourly_flow(spark, odd)) == 1
 
 
+def test_demand_finds_the_current_rows_once(spark, odd):
+    assert finds_current_rows(feed_jobs.trip_demand_by_hour(spark, odd)) == 1
+
+
 def test_rebalancing_finds_the_current_rows_for_trips_and_for_cars(spark, odd):
     assert finds_current_rows(feed_jobs.fleet_rebalancing_need(spark, odd)) == 2
