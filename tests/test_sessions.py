@@ -43,3 +43,10 @@ def test_demand_finds_the_current_rows_once(spark, odd):
 
 def test_rebalancing_finds_the_current_rows_for_trips_and_for_cars(spark, odd):
     assert finds_current_rows(feed_jobs.fleet_rebalancing_need(spark, odd)) == 2
+
+
+def test_last_positions_compare_sightings_of_the_last_time_only(spark):
+    seen = snapshots.sightings(feed(spark, ["[7, 9]", "[7]", "[0]"]).drop("row_id"))
+    found = supply.last_positions(seen)
+    assert "Aggregate [car_id#" in plan_of(found) and not any("ts#" in line.split("],")[0] for line in plan_of(found).splitlines() if "Aggregate [" in line)
+    assert {(r.car_id, r.longitude) for r in found.collect()} == {(7, 34.8), (9, 34.8)}
