@@ -41,6 +41,19 @@ def test_moves_equal_those_made_one_by_one(spark):
     assert plan_of(relocation.relocation_plan(table.where("balance > 0"))) == []
 
 
+def test_a_long_row_of_cells_takes_few_steps(spark, monkeypatch):
+    # Every pair waits for the one before: distances grow along the row, and cells spare and lack one car in turn.
+    cells, lon = {}, 34000
+    for i in range(40):
+        cells[(32070, lon)] = 1 if i % 2 else -1
+        lon += 40 - i
+    steps, kept = [], relocation.materialize
+    monkeypatch.setattr(relocation, "materialize", lambda df: steps.append(1) or kept(df))
+    table = spark.createDataFrame([(key(*c), n) for c, n in cells.items()], "grid_key long, balance int")
+    assert plan_of(relocation.relocation_plan(table)) == one_by_one(cells)
+    assert len(steps) < 20
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_plan_for_the_morning(spark, data_root, folder):
     source = os.path.join(data_root, folder)
