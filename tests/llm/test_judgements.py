@@ -128,3 +128,12 @@ def test_highest_products(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = topk.highest_products(table, F.col("id") % 10 == 0, k=4).collect()
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_url_model_counts_every_url(spark):
+    made = spark.range(30_000).selectExpr("concat('http://a.org/', id) as url", "if(id % 3 = 0, 'block', 'allow') as verdict")
+    model = urls.fit_url_model(made.unionByName(made.limit(50)))
+    held = made.selectExpr("verdict", "pmod(xxhash64(url), 5) = 0 as held", "length(url) as n").where("not held").groupBy("verdict").sum("n")
+    characters = {r[0]: r[1] for r in held.collect()}
+    for verdict, table in (("allow", model.accepted), ("block", model.rejected)):
+        assert table.sum(axis=1, dtype=float).tolist() == [characters[verdict] * (urls.CONTEXT + 1)] * 2
