@@ -6,14 +6,15 @@ it has taken in its checkpoint) and, per micro-batch, ``foreachBatch``:
 
 1. sets aside rows with a null ts, latitude or longitude (written per batch id,
    so a replayed batch overwrites its own output instead of adding to it);
-2. keeps the latest row per (ts, latitude, longitude) of the batch;
-3. reads the stored rows of the UTC hours those rows touch (the table is
-   partitioned by hour, and a broadcast semi-join on the partition column lets
-   dynamic partition pruning skip all other hours), merges by the same rule, and
-   rewrites just those hours with dynamic partition overwrite;
-4. recomputes, for the touched hours only, the per-snapshot availability, the
-   distinct cars per cell and local clock hour, and each car's last sighting per
-   hour, and rewrites those hours of the derived tables.
+2. reads the stored rows of the UTC hours that the batch touches (the table is
+   partitioned by hour, so all other hours are skipped), deals them out by hour together
+   with the new rows, keeps the latest row per (ts, latitude, longitude), and
+   rewrites just those hours with dynamic partition overwrite. This is the only
+   time that whole rows are shuffled;
+3. reads the touched hours back and recomputes for them the per-snapshot availability,
+   the distinct cars per cell and local clock hour, and each car's last sighting per
+   hour, and rewrites those hours of the derived tables. The car lists are reduced to
+   one row per car and place of an hour before anything is shuffled.
 
 Every step is a function of the stored state and the batch that gives the same
 result when repeated, so a batch replayed after a failure changes nothing: there
@@ -87,19 +88,14 @@ def hour_partition(ts: str = "ts") -> Column:
     return F.date_format(F.col(ts).cast("timestamp"), "yyyy-MM-dd-HH")
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str, spread: str | None = None) -> None:
-    """Rewrite the partitions present in ``df``; the ``spread`` column splits a partition over several tasks."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        if spread is None:
-            out = df.repartition(F.col(column))
-        else:
-            out = df.repartition(F.col(column), F.col(spread)).drop(spread)
-        out.write.mode("overwrite").partitionBy(column).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def _by_hour(derived: DataFrame) -> DataFrame:
+    """A derived table dealt out by hour. The number of tasks is named, as one task would else write the files of all hours if they are small."""
+    return derived.repartition(derived.sparkSession.sparkContext.defaultParallelism, HOUR)
+
+
+def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Rewrite the partitions present in ``df``, whose rows are dealt out by partition already."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 def _with_file_number(rows: DataFrame) -> DataFrame:
@@ -114,8 +110,10 @@ def _with_file_number(rows: DataFrame) -> DataFrame:
     return numbered.withColumn("_file", F.pmod(F.xxhash64("latitude", "longitude"), F.col("_files"))).drop("_files")
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    return S.current_rows(rows)
+def _current_by_hour(rows: DataFrame) -> DataFrame:
+    """The current rows, each file of an hour in one task: the rows are shuffled once, for the merge and the write."""
+    dealt = _with_file_number(rows).repartition(HOUR, "_file")
+    return S.current_rows(dealt, [HOUR, "_file"]).drop("_file")
 
 
 def availability_of(rows: DataFrame) -> DataFrame:
@@ -123,28 +121,30 @@ def availability_of(rows: DataFrame) -> DataFrame:
     return rows.groupBy(HOUR, "ts").agg(F.sum("total_cars").cast("bigint").alias("cars_available"))
 
 
-def cell_hour_inventory_of(rows: DataFrame) -> DataFrame:
+def car_places_of(rows: DataFrame) -> DataFrame:
+    """Per (hour, car, location): the car's latest ts there.
+
+    Cars mostly stand still, so this is a small part of the sightings, and plain numbers are summed up where the
+    rows are read. An hour is a whole local clock hour, too, as local time is whole hours from UTC.
+    """
+    return S.sightings(rows).groupBy(HOUR, "car_id", "latitude", "longitude").agg(F.max("ts").alias("last_ts"))
+
+
+def cell_hour_inventory_of(places: DataFrame) -> DataFrame:
     """Distinct car ids per (cell, local clock hour) of the given hours; cells without ids have no row."""
-    seen = S.sightings(S.with_grid(rows)).withColumn(
-        "window_start", F.date_trunc("hour", C.local_time("ts")).cast("timestamp_ntz")
-    )
+    seen = S.with_grid(places).withColumn("window_start", F.date_trunc("hour", C.local_time("last_ts")).cast("timestamp_ntz"))
     return seen.groupBy(HOUR, "grid_key", "window_start").agg(F.count_distinct("car_id").alias("inventory"))
 
 
-def car_hour_last_of(rows: DataFrame) -> DataFrame:
+def car_hour_last_of(places: DataFrame) -> DataFrame:
     """Per (car, hour): its latest ts in the hour, the smallest location then, and the locations then."""
-    seen = S.sightings(rows).where(F.col("car_id") >= 1)
-    per_ts = seen.groupBy(HOUR, "car_id", "ts").agg(
-        F.min(F.struct("latitude", "longitude")).alias("loc"),
-        F.count_distinct("latitude", "longitude").alias("locations"),
+    per_ts = places.where(F.col("car_id") >= 1).groupBy(HOUR, "car_id", "last_ts").agg(
+        F.min(F.struct("latitude", "longitude")).alias("loc"), F.count(F.lit(1)).alias("locations")
     )
-    return per_ts.groupBy(HOUR, "car_id").agg(
-        F.max("ts").alias("last_ts"),
-        F.max_by(F.struct("loc", "locations"), "ts").alias("_at"),
-    ).select(
+    return per_ts.groupBy(HOUR, "car_id").agg(F.max(F.struct("last_ts", "loc", "locations")).alias("_at")).select(
         HOUR,
         "car_id",
-        "last_ts",
+        F.col("_at.last_ts").alias("last_ts"),
         F.col("_at.loc.latitude").alias("latitude"),
         F.col("_at.loc.longitude").alias("longitude"),
         F.col("_at.locations").cast("bigint").alias("locations_at_last"),
@@ -165,28 +165,27 @@ def _with_hour_markers(derived: DataFrame, hours: DataFrame, key: str) -> DataFr
 def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables) -> None:
     """Merge one micro-batch of raw rows into the stored tables (safe to repeat)."""
     spark = batch.sparkSession
-    batch = batch.select(*STORED_COLUMNS).persist()
-    try:
-        bad = S.null_key_rows(batch).withColumn("batch_id", F.lit(int(batch_id)))
-        _overwrite_partitions(bad, tables.null_keys, "batch_id")
-
-        keyed = batch.where(F.col("ts").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        fresh = _latest(keyed).withColumn(HOUR, hour_partition())
-        hours = fresh.select(HOUR).distinct()
-        stored = read_or_none(spark, tables.clean, CLEAN_SCHEMA)
-        if stored is not None:
-            touched = stored.join(F.broadcast(hours), HOUR, "left_semi")
-            merged = _latest(touched.select(*STORED_COLUMNS, HOUR).unionByName(fresh))
-        else:
-            merged = fresh
-        merged = materialize(merged)
-        _overwrite_partitions(_with_file_number(merged), tables.clean, HOUR, "_file")
-        _overwrite_partitions(availability_of(merged), tables.availability, HOUR)
-        hours = merged.select(HOUR).distinct()
-        _overwrite_partitions(_with_hour_markers(cell_hour_inventory_of(merged), hours, "grid_key"), tables.cell_hour_inventory, HOUR)
-        _overwrite_partitions(_with_hour_markers(car_hour_last_of(merged), hours, "car_id"), tables.car_hour_last, HOUR)
-    finally:
-        batch.unpersist()
+    batch = batch.select(*STORED_COLUMNS)
+    bad = S.null_key_rows(batch).withColumn("batch_id", F.lit(int(batch_id)))
+    _overwrite_partitions(bad, tables.null_keys, "batch_id")
+
+    rows = S.placed_rows(batch).withColumn(HOUR, hour_partition())
+    hours = [row[HOUR] for row in rows.select(HOUR).distinct().collect()]  # at most 8,784 a year
+    touched = F.col(HOUR).isin(hours)
+    stored = read_or_none(spark, tables.clean, CLEAN_SCHEMA)
+    if stored is not None:
+        rows = rows.unionByName(stored.where(touched).select(*STORED_COLUMNS, HOUR))
+    _overwrite_partitions(_current_by_hour(rows), tables.clean, HOUR)
+
+    merged = spark.read.schema(CLEAN_SCHEMA).parquet(tables.clean).where(touched)
+    _overwrite_partitions(_by_hour(availability_of(merged)), tables.availability, HOUR)
+    places = materialize(car_places_of(merged))
+    found = merged.select(HOUR).distinct()
+    for derived, key, path in (
+        (cell_hour_inventory_of(places), "grid_key", tables.cell_hour_inventory),
+        (car_hour_last_of(places), "car_id", tables.car_hour_last),
+    ):
+        _overwrite_partitions(_by_hour(_with_hour_markers(derived, found, key)), path, HOUR)
 
 
 def start_snapshot_stream(

@@ -34,3 +34,24 @@ def test_empty_start_restart_and_replay(spark, tmp_path):
     for number in (1, 2):  # batches that were handled before come again
         jobs.apply_batch(spark.read.schema(SNAPSHOT_SCHEMA).parquet(landing).where(f"row_id in ({number * 2 + 1}, 4)"), number, tables)
     assert [sorted(map(tuple, result(spark, tables).collect())) for result in results] == ended
+
+
+def test_whole_rows_are_shuffled_once_per_batch(spark, tmp_path, monkeypatch):
+    """New rows and stored ones are merged and written after one shuffle, and car lists are reduced before they are shuffled."""
+    landing, tables = str(tmp_path / "landing"), jobs.StreamTables(str(tmp_path / "tables"))
+    plans, write = [], jobs._overwrite_partitions
+
+    def noted(df, path, *more):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString() if path == tables.clean else "")
+        write(df, path, *more)
+
+    monkeypatch.setattr(jobs, "_overwrite_partitions", noted)
+    # A car that is listed at two places at its last time, and at one of them earlier, too.
+    arrive(spark, landing, (1, 0, 32.08, 1, "[7]"), (2, 9, 32.08, 1, "[7]"), (3, 9, 32.07, 1, "[7, 0]"))
+    for number in (0, 1):
+        jobs.apply_batch(spark.read.schema(SNAPSHOT_SCHEMA).parquet(landing), number, tables)
+    merges = [plan for plan in plans if plan]
+    assert len(merges) == 2
+    assert all(plan.count("Repartition") == 1 and "Window" in plan.split("Repartition")[0] for plan in merges)
+    assert [(r.latitude, r.locations_at_last) for r in jobs.car_last_position(spark, tables).collect()] == [(32.07, 2)]
+    assert sorted(r.inventory for r in jobs.cell_hour_inventory(spark, tables).collect()) == [1, 2]
