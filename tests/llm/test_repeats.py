@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from parkflow.llm import jaccard, repeats, substrings, suffixes
@@ -115,3 +116,23 @@ def test_empty_table(spark):
     assert substrings.drop_repeated_passages(empty).collect() == []
     assert suffixes.drop_repeated_strings(empty).collect() == []
     assert jaccard.link_similar(empty).collect() == []
+
+
+@pytest.mark.parametrize("earlier", [False, True])
+def test_texts_are_cut_once_to_count_phrases(spark, docs, rows, earlier):
+    cut = spark.sparkContext.accumulator(0)
+
+    def read(data, bounds):
+        cut.add(len(bounds) - 1)
+        return repeats.byte_symbols(data, bounds)
+
+    texts = repeats.keyed_texts(docs, "doc_id", "text")
+    repeats.mark_repeats(texts, repeats.Symbols(read, 600), earlier).collect()
+    assert cut.value == len(rows)  # no text is long enough to need its windows compared
+
+
+def test_copies_at_hand_are_not_counted_elsewhere():
+    block, ids = np.array([7, 9, 7, 7, 8], np.uint64), np.array([4, 1, 2, 2, 3])
+    assert repeats._counted_here(block, ids, earlier=False).tolist() == [0, 1, 3, 0, 1]
+    assert repeats._counted_here(block, ids, earlier=True).tolist() == [0, 1, 1, 1, 1]
+    assert not len(repeats._counted_here(block[:0], ids[:0], earlier=False))
