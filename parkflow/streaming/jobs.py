@@ -13,8 +13,8 @@ it has taken in its checkpoint) and, per micro-batch, ``foreachBatch``:
    time that whole rows are shuffled;
 3. reads the touched hours back and recomputes for them the per-snapshot availability,
    the distinct cars per cell and local clock hour, and each car's last sighting per
-   hour, and rewrites those hours of the derived tables. The car lists are reduced to
-   one row per car and place of an hour before anything is shuffled.
+   hour, and rewrites those hours of the derived tables. Equal car lists of an hour and place
+   are merged before they are taken apart or shuffled.
 
 Every step is a function of the stored state and the batch that gives the same
 result when repeated, so a batch replayed after a failure changes nothing: there
@@ -124,10 +124,11 @@ def availability_of(rows: DataFrame) -> DataFrame:
 def car_places_of(rows: DataFrame) -> DataFrame:
     """Per (hour, car, location): the car's latest ts there.
 
-    Cars mostly stand still, so this is a small part of the sightings, and plain numbers are summed up where the
-    rows are read. An hour is a whole local clock hour, too, as local time is whole hours from UTC.
+    Cars mostly stand still, so a place repeats its list from one snapshot to the next: each text of an hour and place
+    is taken apart once, not once per row. An hour is a whole local clock hour, too, as local time is whole hours from UTC.
     """
-    return S.sightings(rows).groupBy(HOUR, "car_id", "latitude", "longitude").agg(F.max("ts").alias("last_ts"))
+    lists = rows.groupBy(HOUR, "latitude", "longitude", "cars_list").agg(F.max("ts").alias("ts"))
+    return S.sightings(lists).groupBy(HOUR, "car_id", "latitude", "longitude").agg(F.max("ts").alias("last_ts"))
 
 
 def cell_hour_inventory_of(places: DataFrame) -> DataFrame:

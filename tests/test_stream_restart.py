@@ -55,3 +55,14 @@ def test_whole_rows_are_shuffled_once_per_batch(spark, tmp_path, monkeypatch):
     assert all(plan.count("Repartition") == 1 and "Window" in plan.split("Repartition")[0] for plan in merges)
     assert [(r.latitude, r.locations_at_last) for r in jobs.car_last_position(spark, tables).collect()] == [(32.07, 2)]
     assert sorted(r.inventory for r in jobs.cell_hour_inventory(spark, tables).collect()) == [1, 2]
+
+
+def test_equal_lists_of_a_place_are_taken_apart_once_an_hour(spark):
+    at = dt.datetime(2026, 3, 10, 9)
+    # Made-up rows: a place that repeats its list, changes it once, and has the first one again in the next hour.
+    lists = [(0, "[1, 2]"), (10, "[1, 2]"), (20, "[2]"), (30, "[1, 2]"), (40, "[2]"), (70, "[1, 2]")]
+    rows = [(i, at + dt.timedelta(minutes=m), 32.07, 34.78, 1, ids, at) for i, (m, ids) in enumerate(lists)]
+    places = jobs.car_places_of(spark.createDataFrame(rows, SNAPSHOT_SCHEMA).withColumn(jobs.HOUR, jobs.hour_partition()))
+    assert "Aggregate" in places._jdf.queryExecution().optimizedPlan().toString().split("Generate", 1)[1]
+    found = sorted((r[jobs.HOUR], r.car_id, r.last_ts.hour * 60 + r.last_ts.minute - 540) for r in places.collect())
+    assert found == [("2026-03-10-09", 1, 30), ("2026-03-10-09", 2, 40), ("2026-03-10-10", 1, 70), ("2026-03-10-10", 2, 70)]
