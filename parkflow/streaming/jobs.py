@@ -83,9 +83,9 @@ class StreamTables:
         return self._p("_checkpoint")
 
 
-def hour_partition(ts: str = "ts") -> Column:
+def hour_partition(ts: Column | str = "ts") -> Column:
     """The UTC hour of a snapshot as partition text, such as 2026-03-14-09."""
-    return F.date_format(F.col(ts).cast("timestamp"), "yyyy-MM-dd-HH")
+    return F.date_format((F.col(ts) if isinstance(ts, str) else ts).cast("timestamp"), "yyyy-MM-dd-HH")
 
 
 def _by_hour(derived: DataFrame) -> DataFrame:
@@ -98,22 +98,32 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
-def _with_file_number(rows: DataFrame) -> DataFrame:
-    """Adds ``_file``, a file number within the hour, so each file holds about ``CLEAN_ROWS_PER_FILE`` rows.
+def _start_of_hour() -> Column:
+    """The hour of ``ts`` as a number, which costs far less per row than its partition text."""
+    return F.unix_seconds(F.date_trunc("hour", "ts"))
+
+
+def _rows_per_hour(rows: DataFrame) -> DataFrame:
+    """Per hour of new rows its number ``_start``, its partition text and the rows: at most 8,784 a year."""
+    counted = rows.groupBy(_start_of_hour().alias("_start")).agg(F.count(F.lit(1)).alias("_rows"))
+    return materialize(counted.select("_start", hour_partition(F.timestamp_seconds("_start")).alias(HOUR), "_rows"))
 
-    The per-hour row counts are one row per touched hour (at most 8,784 a year), so
-    they are broadcast to the rows instead of counting with a window over the hour,
-    which would put a whole hour into one task.
-    """
-    files = rows.groupBy(HOUR).agg(F.ceil(F.count("*") / F.lit(CLEAN_ROWS_PER_FILE)).alias("_files"))
-    numbered = rows.join(F.broadcast(files), HOUR)
-    return numbered.withColumn("_file", F.pmod(F.xxhash64("latitude", "longitude"), F.col("_files"))).drop("_files")
 
+def _current_by_hour(new: DataFrame, stored: DataFrame | None, hours: DataFrame) -> DataFrame:
+    """The current rows of the touched hours, dealt out so that each file of an hour is written by one task.
 
-def _current_by_hour(rows: DataFrame) -> DataFrame:
-    """The current rows, each file of an hour in one task: the rows are shuffled once, for the merge and the write."""
-    dealt = _with_file_number(rows).repartition(HOUR, "_file")
-    return S.current_rows(dealt, [HOUR, "_file"]).drop("_file")
+    An hour gets as many files as it needs for ``CLEAN_ROWS_PER_FILE`` rows each. The counts are one row per hour and
+    are broadcast, with the partition text. Whole rows are shuffled once, for the merge and the write.
+    """
+    if stored is not None:
+        hours = hours.unionByName(stored.groupBy(HOUR).agg(F.count(F.lit(1)).alias("_rows")), allowMissingColumns=True)
+    files = F.ceil(F.sum("_rows") / F.lit(CLEAN_ROWS_PER_FILE)).alias("_files")
+    hours = F.broadcast(hours.groupBy(HOUR).agg(F.max("_start").alias("_start"), files))
+    rows = new.withColumn("_start", _start_of_hour()).join(hours, "_start").drop("_start")
+    if stored is not None:
+        rows = rows.unionByName(stored.join(hours.drop("_start"), HOUR))
+    numbered = rows.withColumn("_file", F.pmod(F.xxhash64("latitude", "longitude"), F.col("_files"))).drop("_files")
+    return S.current_rows(numbered.repartition(HOUR, "_file"), [HOUR, "_file"]).drop("_file")
 
 
 def availability_of(rows: DataFrame) -> DataFrame:
@@ -170,23 +180,22 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: StreamTables) -> None:
     bad = S.null_key_rows(batch).withColumn("batch_id", F.lit(int(batch_id)))
     _overwrite_partitions(bad, tables.null_keys, "batch_id")
 
-    rows = S.placed_rows(batch).withColumn(HOUR, hour_partition())
-    hours = [row[HOUR] for row in rows.select(HOUR).distinct().collect()]  # at most 8,784 a year
-    touched = F.col(HOUR).isin(hours)
+    rows = S.placed_rows(batch)
+    hours = _rows_per_hour(rows)
+    touched = F.col(HOUR).isin([row[HOUR] for row in hours.collect()])
     stored = read_or_none(spark, tables.clean, CLEAN_SCHEMA)
     if stored is not None:
-        rows = rows.unionByName(stored.where(touched).select(*STORED_COLUMNS, HOUR))
-    _overwrite_partitions(_current_by_hour(rows), tables.clean, HOUR)
+        stored = stored.where(touched).select(*STORED_COLUMNS, HOUR)
+    _overwrite_partitions(_current_by_hour(rows, stored, hours), tables.clean, HOUR)
 
     merged = spark.read.schema(CLEAN_SCHEMA).parquet(tables.clean).where(touched)
     _overwrite_partitions(_by_hour(availability_of(merged)), tables.availability, HOUR)
     places = materialize(car_places_of(merged))
-    found = merged.select(HOUR).distinct()
     for derived, key, path in (
         (cell_hour_inventory_of(places), "grid_key", tables.cell_hour_inventory),
         (car_hour_last_of(places), "car_id", tables.car_hour_last),
     ):
-        _overwrite_partitions(_by_hour(_with_hour_markers(derived, found, key)), path, HOUR)
+        _overwrite_partitions(_by_hour(_with_hour_markers(derived, hours, key)), path, HOUR)
 
 
 def start_snapshot_stream(

@@ -66,3 +66,21 @@ def test_equal_lists_of_a_place_are_taken_apart_once_an_hour(spark):
     assert "Aggregate" in places._jdf.queryExecution().optimizedPlan().toString().split("Generate", 1)[1]
     found = sorted((r[jobs.HOUR], r.car_id, r.last_ts.hour * 60 + r.last_ts.minute - 540) for r in places.collect())
     assert found == [("2026-03-10-09", 1, 30), ("2026-03-10-09", 2, 40), ("2026-03-10-10", 1, 70), ("2026-03-10-10", 2, 70)]
+
+
+def test_hours_are_written_as_text_once_an_hour(spark, tmp_path, monkeypatch):
+    """Rows find their hour's text and its number of files in a table of the hours, also if an hour needs several files."""
+    landing, tables = str(tmp_path / "landing"), jobs.StreamTables(str(tmp_path / "tables"))
+    plans, write = [], jobs._overwrite_partitions
+
+    def noted(df, path, *more):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString() if path == tables.clean else "")
+        write(df, path, *more)
+
+    monkeypatch.setattr(jobs, "_overwrite_partitions", noted)
+    monkeypatch.setattr(jobs, "CLEAN_ROWS_PER_FILE", 2)
+    arrive(spark, landing, *((i, i % 7 * 20, 32 + i / 100, 1, "[1]") for i in range(20)))
+    for number in (0, 1):
+        jobs.apply_batch(spark.read.schema(SNAPSHOT_SCHEMA).parquet(landing), number, tables)
+    assert not any("date_format" in plan for plan in plans)
+    assert sorted(r.row_id for r in jobs.current_snapshots(spark, tables).collect()) == list(range(20))
