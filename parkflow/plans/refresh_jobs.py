@@ -42,6 +42,12 @@ def _replace_days(rows: DataFrame, path: str) -> None:
     rows.hint("rebalance", "local_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("local_day").parquet(path)
 
 
+def _cars_seen(rows: DataFrame) -> DataFrame:
+    """The distinct cars per local day. Parked cars repeat their lists, so each text of a day is taken apart once."""
+    lists = rows.select("local_day", "cars_list").distinct()
+    return S.sightings(lists).where("car_id >= 1").groupBy("local_day").agg(F.count_distinct("car_id").alias("cars_seen"))
+
+
 def _refresh_days(spark: SparkSession, root: str, changed: DataFrame | None = None) -> None:
     """Work out ``days`` and ``runs`` again for the changed days (all without ``changed``), then the report."""
     rows = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{root}/snapshots")
@@ -49,8 +55,7 @@ def _refresh_days(spark: SparkSession, root: str, changed: DataFrame | None = No
         rows = rows.join(F.broadcast(changed), "local_day", "left_semi")  # days, not rows: reads their partitions only
     per_snapshot = rows.groupBy("local_day", "ts").agg(F.sum("total_cars").alias("cars"))
     totals = per_snapshot.groupBy("local_day").agg(F.count(F.lit(1)).alias("snapshots"), F.avg("cars").alias("mean_available"))
-    seen = S.sightings(rows).where("car_id >= 1").groupBy("local_day").agg(F.count_distinct("car_id").alias("cars_seen"))
-    days = materialize(totals.join(seen, "local_day", "left").fillna(0, ["cars_seen"]))
+    days = materialize(totals.join(_cars_seen(rows), "local_day", "left").fillna(0, ["cars_seen"]))
     # A row without a car for each day, so that a day that has lost its last car is replaced as well.
     _replace_days(K.day_runs(rows).unionByName(days.select("local_day"), allowMissingColumns=True), f"{root}/runs")
     _replace_days(days, f"{root}/days")

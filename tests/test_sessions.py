@@ -3,7 +3,7 @@
 import datetime as dt
 
 from parkflow.operators import cars, snapshots, supply
-from parkflow.plans import feed_jobs
+from parkflow.plans import feed_jobs, refresh_jobs
 
 START = dt.datetime(2026, 3, 2, 23, 40)
 
@@ -50,3 +50,17 @@ def test_last_positions_compare_sightings_of_the_last_time_only(spark):
     found = supply.last_positions(seen)
     assert "Aggregate [car_id#" in plan_of(found) and not any("ts#" in line.split("],")[0] for line in plan_of(found).splitlines() if "Aggregate [" in line)
     assert {(r.car_id, r.longitude) for r in found.collect()} == {(7, 34.8), (9, 34.8)}
+
+
+def test_daily_runs_end_at_midnight_and_come_from_changes_of_the_lists(spark):
+    found = cars.day_runs(feed(spark, ["[7]", "[7, 9]", "[7]", "[7]", "[x]", "[7]"]), offset_hours=0)
+    assert "posexplode" not in plan_of(found)  # no row per sighting
+    runs = {(r.car_id, (r.start_ts - START).seconds // 600, (r.end_ts - START).seconds // 600, r.snapshots, r.opens, r.closes) for r in found.collect()}
+    assert runs == {(7, 0, 1, 2, True, True), (9, 1, 1, 1, False, True), (7, 2, 3, 2, True, False), (7, 5, 5, 1, False, True)}
+
+
+def test_equal_lists_of_a_day_are_taken_apart_once(spark):
+    rows = feed(spark, ["[7]", "[7, 9]", "[7]", "[0]", "[7, 9]"]).selectExpr("*", "date(ts) AS local_day")
+    found = refresh_jobs._cars_seen(rows)
+    assert "Aggregate" in plan_of(found).split("Generate", 1)[1]
+    assert sorted(r.cars_seen for r in found.collect()) == [2, 2]
